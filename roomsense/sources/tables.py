@@ -30,3 +30,9 @@ class Tables:
         if name in TABLES:
             return read_table(self.spark, self.base, name)
         raise AttributeError(name)
+
+
+def table_glob(base: str, name: str) -> str:
+    """A glob naming the stored table, accepted by the file stream source both
+    when the table is a single Parquet file and when it is a folder of parts."""
+    return f"{base.rstrip('/')}/{name}.parque[t]"
