@@ -58,3 +58,29 @@ def require_checkpoint_dir(spark: SparkSession) -> str:
             "spark.checkpoint.dir is not set; iterative jobs cut their lineage "
             "by checkpointing into that shared folder")
     return d
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers that lack it.
+
+    Clusters normally install the package on every executor; when that is not
+    the case (an interactive session started from a checkout) the package is
+    zipped once into a fresh temporary folder and added with ``addPyFile``.
+    """
+    import os
+    import tempfile
+    import zipfile
+
+    if getattr(spark, "_roomsense_shipped", False):
+        return
+    pkg = os.path.dirname(os.path.abspath(__file__))
+    folder = tempfile.mkdtemp(prefix="roomsense-pkg-")
+    path = os.path.join(folder, "roomsense.zip")
+    with zipfile.ZipFile(path, "w") as z:
+        for root, _, files in os.walk(pkg):
+            for f in files:
+                if f.endswith(".py") or f.endswith(".sql"):
+                    full = os.path.join(root, f)
+                    z.write(full, os.path.relpath(full, os.path.dirname(pkg)))
+    spark.sparkContext.addPyFile(path)
+    spark._roomsense_shipped = True
