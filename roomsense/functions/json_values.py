@@ -43,8 +43,12 @@ def is_single_json_value(text) -> Column:
     return (F.coalesce(t.isin(*NON_FINITE_TOKENS) | (n == 1), F.lit(False)))
 
 
+_MAX_DOUBLE = 1.7976931348623157e308
+
+
 def _finite(x: Column) -> Column:
-    return F.when(~F.isnan(x) & (F.abs(x) != F.lit(float("inf"))), x)
+    # NaN and infinities fail the comparison.
+    return F.when(F.abs(x) <= F.lit(_MAX_DOUBLE), x)
 
 
 def _decimal_text_to_double(s: Column) -> Column:
@@ -108,3 +112,14 @@ def member_value(text) -> Column:
 def measurement_value(type_col="type", text="value_json") -> Column:
     """Numeric value of a stored measurement: camera rows also accept ``{"value": n}``."""
     return numeric_value(text, member=(_col(type_col) == "camera"))
+
+
+def with_parsed(df, **values: Column):
+    """Add parsed-value columns computed once per row.
+
+    The values are produced by a one-row ``inline`` generator: filters on
+    them (``value IS NOT NULL``) then stay above it instead of being pushed
+    down with a second copy of the parser, which keeps generated code small.
+    """
+    row = F.struct(*[c.alias(n) for n, c in values.items()])
+    return df.select("*", F.inline(F.array(row)))

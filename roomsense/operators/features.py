@@ -15,7 +15,7 @@ from roomsense.operators.common import bounded_broadcast, time_bucket
 from roomsense.operators.room_readings import room_series
 from roomsense.operators.series import (DEFAULT_BUCKET_SECONDS, DEFAULT_CHUNK_ROWS,
                                         nearest_asof, row_index, row_lags)
-from roomsense.functions.json_values import member_value, numeric_value
+from roomsense.functions.json_values import member_value, numeric_value, with_parsed
 from roomsense.schemas import FEATURE_NAMES, LAGS, WARMUP_ROWS
 
 CHANGE_COLS = [f"co2_change_{n}" for _, n in LAGS]
@@ -161,9 +161,9 @@ def training_set_literal(measurements: DataFrame, rooms: DataFrame,
     series ordered by (datetime, measurement_id).
     """
     m = measurements.where(F.col("datetime").isNotNull() & F.col("type").isin("co2", "camera"))
-    s = m.select("measurement_id", "type", "datetime",
-                 F.when(F.col("type") == "co2", numeric_value("value_json")).alias("_v"),
-                 F.when(F.col("type") == "camera", member_value("value_json")).alias("_vm"))
+    s = with_parsed(m.select("measurement_id", "type", "datetime", "value_json"),
+                    _v=F.when(F.col("type") == "co2", numeric_value("value_json")),
+                    _vm=F.when(F.col("type") == "camera", member_value("value_json")))
     s = (s.withColumn("value", F.coalesce("_v", "_vm")).where(F.col("value").isNotNull())
          .drop("_v", "_vm"))
     lab = nearest_asof(s, [], F.col("type") == "camera", "datetime", "measurement_id", ["value"],

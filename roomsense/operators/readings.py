@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roomsense.functions.json_values import numeric_value
+from roomsense.functions.json_values import numeric_value, with_parsed
 from roomsense.functions.labels import co2_label, device_label
 from roomsense.operators.common import bounded_broadcast, seconds_between, time_bucket
 from roomsense.operators.room_readings import (readings_in_rooms, room_all_readings,
@@ -35,7 +35,8 @@ def device_series(measurements: DataFrame, rooms: DataFrame) -> DataFrame:
     """Numeric series of both devices of every room within the room's interval."""
     r = room_all_readings(measurements, rooms)
     v = numeric_value("value_json", member=(F.col("type") == "camera"))
-    return (r.select("room_id", "device_id", "type", "datetime", "measurement_id", v.alias("value"))
+    return (with_parsed(r, value=v)
+            .select("room_id", "device_id", "type", "datetime", "measurement_id", "value")
             .where(F.col("value").isNotNull()))
 
 

@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roomsense.functions.json_values import measurement_value, member_value, numeric_value
+from roomsense.functions.json_values import (measurement_value, member_value, numeric_value,
+                                             with_parsed)
 from roomsense.operators.common import bounded_broadcast
 
 ROLES = ("co2", "camera")
@@ -96,11 +97,11 @@ def room_series(measurements: DataFrame, rooms: DataFrame, co2_type: str | None
     if co2_type is not None:
         m = m.where(F.col("type").isin(co2_type, "camera") if with_camera
                     else F.col("type") == co2_type)
-    cols = [F.col("measurement_id"), F.col("device_id"), F.col("type"), F.col("datetime"),
-            numeric_value("value_json").alias("_v")]
+    vals = {"_v": numeric_value("value_json")}
     if with_camera:
-        cols.append(F.when(F.col("type") == "camera", member_value("value_json")).alias("_vm"))
-    m = m.select(*cols)
+        vals["_vm"] = F.when(F.col("type") == "camera", member_value("value_json"))
+    m = with_parsed(m.select("measurement_id", "device_id", "type", "datetime", "value_json"),
+                    **vals).drop("value_json")
     devs = bounded_broadcast(room_devices(rooms, roles))
     cond = ((m["device_id"] == devs["device_id"])
             & (m["datetime"] >= devs["start_measurements"])
@@ -123,7 +124,6 @@ def room_series(measurements: DataFrame, rooms: DataFrame, co2_type: str | None
 
 def measurement_values(measurements: DataFrame) -> DataFrame:
     """Every measurement with a finite numeric value, as a double."""
-    return (measurements
-            .select("measurement_id", "device_id", "type", "datetime",
-                    measurement_value().alias("value"))
+    m = measurements.select("measurement_id", "device_id", "type", "datetime", "value_json")
+    return (with_parsed(m, value=measurement_value()).drop("value_json")
             .where(F.col("value").isNotNull()))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomsense.functions.hashing import is_test_row
-from roomsense.functions.json_values import member_value, numeric_value
+from roomsense.functions.json_values import member_value, numeric_value, with_parsed
 from roomsense.operators import features as fe
 from roomsense.operators.room_readings import room_series
 from roomsense.plans.reference_sql import (COMPLETE, FEATURES, NEAREST_CAMERA, ROOM_CAMERA,
@@ -72,7 +72,7 @@ def room_interval_join(spark: SparkSession, tables: str) -> DataFrame:
     """Numeric CO2 readings matched to the lowest-id room whose interval holds them."""
     t = Tables(spark, tables)
     m = t.measurements.where((F.col("type") == "co2") & F.col("datetime").isNotNull())
-    rows = (m.select("measurement_id", "datetime", numeric_value("value_json").alias("_v"))
+    rows = (with_parsed(m.select("measurement_id", "datetime", "value_json"), _v=numeric_value("value_json"))
             .where(F.col("_v").isNotNull()).select("measurement_id", "datetime"))
     return fe.room_by_time(rows, t.rooms).select("measurement_id", "room_id", "room_name", "m3", "m2")
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from roomsense.functions.json_values import numeric_value
+from roomsense.functions.json_values import numeric_value, with_parsed
 from roomsense.operators.common import bounded_broadcast
 from roomsense.operators.room_readings import room_devices
 from roomsense.schemas import LAGS, MEASUREMENTS
@@ -62,8 +62,9 @@ def with_liveness(presence: DataFrame, as_of=None, horizon: str = "5 minutes") -
 def room_co2_stream_rows(measurements: DataFrame, rooms: DataFrame) -> DataFrame:
     """Numeric readings of each room's CO2 device in its interval (type not checked)."""
     devs = bounded_broadcast(room_devices(rooms, roles=("co2",)))
-    m = (measurements.where(F.col("datetime").isNotNull())
-         .select("measurement_id", "device_id", "datetime", numeric_value("value_json").alias("_v")))
+    m = with_parsed(measurements.where(F.col("datetime").isNotNull())
+                    .select("measurement_id", "device_id", "datetime", "value_json"),
+                    _v=numeric_value("value_json"))
     cond = ((m["device_id"] == devs["device_id"]) & (m["datetime"] >= devs["start_measurements"])
             & (m["datetime"] <= devs["end_measurements"]))
     return (m.join(devs, cond).where(F.col("_v").isNotNull())
