@@ -42,11 +42,15 @@ def depth_downsample(maps: DataFrame, k: int = 2) -> DataFrame:
         raise ValueError("k must be at least 1")
     w = F.col("width")
     kept = F.filter("depth", lambda x, i: ((F.floor(i / w) % k) == 0) & ((i % w) % k == 0))
-    return maps.where(valid_depth_maps(maps)).select(
+    # Thin first, in its own projection: in one select list the new width
+    # would be visible to the lambda as a lateral alias.
+    thinned = maps.where(valid_depth_maps(maps)).select(
+        "frame_id", "height", "width", kept.alias("_kept"))
+    return thinned.select(
         "frame_id",
         F.ceil(F.col("height") / k).cast("int").alias("height"),
         F.ceil(F.col("width") / k).cast("int").alias("width"),
-        kept.alias("depth"))
+        F.col("_kept").alias("depth"))
 
 
 def depth_to_points(maps: DataFrame, f: float = DEFAULT_F, cx: float = DEFAULT_CX,
