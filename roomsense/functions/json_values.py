@@ -91,8 +91,8 @@ def numeric_value(text, member: Column | bool = False) -> Column:
     if member is False:
         return _finite(direct)
     allow = F.lit(True) if member is True else member
-    kind = F.schema_of_variant(first)
-    via_member = F.when(allow & t.startswith("{") & single & kind.startswith("OBJECT"),
+    # One JSON value whose text starts with "{" is an object.
+    via_member = F.when(allow & t.startswith("{") & single,
                         _variant_scalar_to_double(F.try_variant_get(first, "$.value", "variant")))
     return _finite(F.coalesce(direct, via_member))
 
@@ -104,8 +104,7 @@ def member_value(text) -> Column:
     wrapped = F.try_parse_json(F.concat(F.lit("["), raw, F.lit("]")))
     single = F.size(F.try_variant_get(wrapped, "$", "array<variant>")) == 1
     first = F.try_variant_get(wrapped, "$[0]", "variant")
-    kind = F.schema_of_variant(first)
-    return _finite(F.when(t.startswith("{") & single & kind.startswith("OBJECT"),
+    return _finite(F.when(t.startswith("{") & single,
                           _variant_scalar_to_double(F.try_variant_get(first, "$.value", "variant"))))
 
 
