@@ -1,7 +1,7 @@
 """Web archives in ZIP packages: writing, and reading records by byte range.
 
-A package holds WARC files under ``archive/`` and an index under ``indexes/``,
-all stored without compression.  The reader parses the package's central
+A package holds WARC files under ``archive/``, with every record compressed on
+its own, and an index under ``indexes/``; the package stores them as they are.  The reader parses the package's central
 directory (and its ZIP64 form), finds where the stored members begin, reads the
 index and then fetches records by range; nothing is extracted.
 
@@ -12,6 +12,7 @@ The page with the smallest id becomes a ``response`` record and the others
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import json
 import struct
@@ -87,9 +88,9 @@ def write_packages(rows: Iterator[tuple], folder: str) -> Iterator[str]:
         name, size, index, members = f"{uuid.uuid4().hex}.wacz", 0, [], 0
         with files.open_output_stream(f"{root}/{name}") as out, zipfile.ZipFile(out, "w", zipfile.ZIP_STORED) as z:
             while row is not None and size < PACKAGE_BYTES:
-                member, data = f"archive/data-{members:05d}.warc", bytearray()
+                member, data = f"archive/data-{members:05d}.warc.gz", bytearray()
                 while row is not None and len(data) < MEMBER_BYTES:
-                    record = warc_record(*row)
+                    record = gzip.compress(warc_record(*row), 6, mtime=0)
                     index.append({"member": member, "offset": len(data), "length": len(record)})
                     data += record
                     row = next(rows, None)
@@ -155,7 +156,7 @@ def read_package(path: str) -> Iterator[tuple]:
             f.seek(first)
             data = f.read(places[stop - 1][0] + places[stop - 1][1] - first)
             for begin, size in places[at:stop]:
-                yield parse_record(data[begin - first:begin - first + size])
+                yield parse_record(gzip.decompress(data[begin - first:begin - first + size]))
             at = stop
 
 
@@ -206,7 +207,8 @@ def read_archives(packages: DataFrame) -> DataFrame:
         out = pd.DataFrame(rows, columns=names)
         return out.astype({"page_id": "Int64", "refers_to": "Int64", "payload_bytes": "int64"})
 
-    return packages.repartition("path").mapInPandas(read, RECORD_SCHEMA)
+    # A task for each package: by size alone, the short list of paths would be one task's work.
+    return packages.repartition(max(1, packages.count())).mapInPandas(read, RECORD_SCHEMA)
 
 
 def archived_pages(pages: DataFrame) -> DataFrame:
