@@ -36,24 +36,32 @@ def shaped(values: np.ndarray, n_symbols: int) -> dict[str, np.ndarray]:
 _MASK = np.triu(np.full((WINDOW, WINDOW), -1e9, np.float32), 1)
 
 
-def forward(w: dict[str, np.ndarray], bigram: np.ndarray, x: np.ndarray) -> tuple:
-    """Log probabilities of all symbols after each place of the windows ``x``, and what training reuses."""
+def outputs(w: dict[str, np.ndarray], bigram: np.ndarray, x: np.ndarray) -> tuple:
+    """Unnormalised log probabilities after each place of the windows ``x``, and what training reuses."""
     e = w["embed"][x] + w["place"][:x.shape[1]]
     q, k, v = e @ w["query"], e @ w["key"], e @ w["value"]
     a = q @ k.transpose(0, 2, 1) * np.float32(WIDTH ** -0.5) + _MASK[:x.shape[1], :x.shape[1]]
     np.exp(a - a.max(-1, keepdims=True), out=a)
     a /= a.sum(-1, keepdims=True)
     h = e + a @ v
-    logits = h.reshape(-1, WIDTH) @ w["out"] + bigram[x.ravel()]
-    top = logits.max(-1, keepdims=True)
-    logits -= top + np.log(np.exp(logits - top).sum(-1, keepdims=True))
+    logits = h.reshape(-1, WIDTH) @ w["out"]
+    logits += bigram[x.ravel()]
     return logits, (e, q, k, v, a, h)
 
 
+def next_log_probabilities(w: dict[str, np.ndarray], bigram: np.ndarray, x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """Of the symbols ``y`` that follow each place of ``x``."""
+    logits, _ = outputs(w, bigram, x)
+    picked = logits[np.arange(x.size), y.ravel()]
+    np.exp(np.minimum(logits, 80, out=logits), out=logits)
+    return (picked - np.log(logits.sum(-1))).reshape(x.shape)
+
+
 def gradients(w: dict[str, np.ndarray], bigram: np.ndarray, x: np.ndarray, y: np.ndarray) -> dict[str, np.ndarray]:
     """Of the mean negative log probability of the next symbols ``y``."""
-    logp, (e, q, k, v, a, h) = forward(w, bigram, x)
-    d = np.exp(logp)
+    logits, (e, q, k, v, a, h) = outputs(w, bigram, x)
+    d = np.exp(logits - logits.max(-1, keepdims=True))
+    d /= d.sum(-1, keepdims=True)
     d[np.arange(d.shape[0]), y.ravel()] -= 1
     d /= d.shape[0]
     dh = (d @ w["out"].T).reshape(h.shape)
@@ -89,8 +97,8 @@ class Trainer:
 
 
 def log_probabilities(w: dict[str, np.ndarray], bigram: np.ndarray, texts: list[np.ndarray],
-                      batch: int = 512) -> np.ndarray:
-    """The natural log probability of every text (symbols, the end included).
+                      batch: int = 48) -> np.ndarray:
+    """The natural log probability of every symbol of every text, one text after the other.
 
     Windows overlap by ``CONTEXT`` symbols: those are only read again as
     context, so each symbol is scored once.
@@ -104,15 +112,14 @@ def log_probabilities(w: dict[str, np.ndarray], bigram: np.ndarray, texts: list[
     count = 1 + np.maximum(0, -(-(lengths - WINDOW) // step))
     owner = np.repeat(np.arange(len(texts)), count)
     number = np.arange(len(owner)) - np.repeat(np.cumsum(count) - count, count)
-    total = np.zeros(len(texts))
+    out = np.zeros(len(line), np.float32)
     places = np.arange(WINDOW)
     for at in range(0, len(owner), batch):
         who, first = owner[at:at + batch], number[at:at + batch] * step
         inside = first[:, None] + places < lengths[who][:, None]
         where = np.where(inside, begins[who][:, None] + first[:, None] + places, 0)
         x, y = line[where], line[np.where(inside, where + 1, 0)]
-        logp, _ = forward(w, bigram, x)
-        picked = logp[np.arange(x.size), y.ravel()].reshape(x.shape)
+        picked = next_log_probabilities(w, bigram, x, y)
         fresh = inside & ((first[:, None] == 0) | (places >= CONTEXT))
-        total += np.bincount(who, (picked * fresh).sum(1, dtype=np.float64), len(texts))
-    return total
+        out[where[fresh] + 1] = picked[fresh]
+    return np.delete(out, begins)

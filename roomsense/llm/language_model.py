@@ -6,12 +6,15 @@ of their own, the others share one symbol and are told apart by frequency.  Then
 all neighbouring symbols are counted, and the attention layer is trained on
 windows of every document, in parallel tasks whose weights are averaged.
 
-Every text also gets a plain unigram score from the same word counts.  The most
-frequent words' counts travel with the tasks; the others are joined.
+A word's probability is a weighted mean of what the attention model gives its
+subwords and of its share of all training words.  Every text also gets a plain
+unigram score from the same word counts.  The most frequent words'
+counts travel with the tasks; the others are joined.
 """
 
 from __future__ import annotations
 
+import math
 import os
 from collections import Counter
 from collections.abc import Callable, Iterator
@@ -31,6 +34,8 @@ FREQUENT_WORDS = 100_000
 TRAIN_EVERY = 8
 ROUNDS, BATCH, RATE = 3, 64, 0.01
 CACHED_WORDS = 400_000
+# What the attention model counts for in the probability of a word.
+ATTENTION_SHARE = 0.2
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 
@@ -70,11 +75,11 @@ class Symbols:
             self.known[word] = found
         return found
 
-    def text(self, words: list[bytes]) -> tuple[np.ndarray, float]:
-        """The text's symbols with the end mark, and the log shares' sum."""
-        parts = [self.word(w) for w in words]
-        symbols = np.frombuffer(b"".join(p[0] for p in parts) + bytes([N_SYMBOLS - 1]), np.uint8)
-        return symbols, sum(p[1] for p in parts)
+    def text(self, words: list[bytes]) -> tuple[np.ndarray, list[int], list[float]]:
+        """The text's symbols with the end mark; every token's number of symbols and log share."""
+        parts = [*map(self.word, words), (bytes([N_SYMBOLS - 1]), 0.0)]
+        return (np.frombuffer(b"".join([p[0] for p in parts]), np.uint8), [len(p[0]) for p in parts],
+                [p[1] for p in parts])
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
@@ -206,34 +211,50 @@ def score_documents(docs: DataFrame, is_training: Column, tokenizer: str | None
     table = context.broadcast(symbol_table(subword_counts(counts, ranks)))
     model = context.broadcast(train(training, ranks, table))
 
-    @F.pandas_udf("n_tokens long, n_known long, base double, score double, rare array<binary>")
+    @F.pandas_udf("n_tokens long, n_known long, base double, score double, rare array<struct<word: binary, attention: double>>")
     def scored(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         symbols, common = Symbols(encoder(ranks.value), *table.value), frequent.value
-        logs = {w: np.log10((n + 0.1) / divisor) for w, n in common.items()}
-        end = np.log10((n_ends + 0.1) / divisor)
+        logs = {w: math.log10((n + 0.1) / divisor) for w, n in common.items()}
+        end = math.log10((n_ends + 0.1) / divisor)
         for texts in batches:
             out = []
             for at in range(0, len(texts), 256):
-                lines, shares = [], []
+                lines, sizes, shares, plain, facts = [], [], [], [], []
                 for text in texts.iloc[at:at + 256]:
                     words = words_of(text)
-                    rare = [w for w in words if w not in logs]
-                    known = [logs[w] for w in words if w in logs]
-                    line, share = symbols.text(words)
+                    own = [logs.get(w, -math.inf) for w in words]
+                    rare = [k for k, x in enumerate(own) if x == -math.inf]
+                    line, size, share = symbols.text(words)
                     lines.append(line)
-                    shares.append((len(words) + 1, len(known) + (n_ends > 0), sum(known) + end, share, rare))
-                for log, (n, k, base, share, rare) in zip(net.log_probabilities(*model.value, lines), shares):
-                    out.append((n, k, base, (log + share) / np.log(10), rare))
+                    sizes += size
+                    shares += share
+                    plain += [*own, end]
+                    facts.append((len(words) + 1, len(words) - len(rare) + (n_ends > 0),
+                                  math.fsum(x for x in own if x > -math.inf) + end, words, rare))
+                begins = np.cumsum([0, *sizes[:-1]])
+                attention = np.add.reduceat(net.log_probabilities(*model.value, lines).astype(float), begins)
+                attention = (attention + shares) / math.log(10)
+                plain = np.array(plain)
+                # Rare words are left to the join, which knows their counts.
+                both = np.where(plain == -math.inf, 0.0, np.log10(
+                    ATTENTION_SHARE * 10 ** attention + (1 - ATTENTION_SHARE) * 10 ** plain))
+                texts_at = np.cumsum([0, *(f[0] for f in facts[:-1])])
+                out += [(n, k, base, score, [{"word": words[r], "attention": attention[at + r]} for r in rare])
+                        for (n, k, base, words, rare), score, at in
+                        zip(facts, np.add.reduceat(both, texts_at), texts_at)]
             yield pd.DataFrame(out, columns=["n_tokens", "n_known", "base", "score", "rare"])
 
     rows = stored(docs.select("doc_id", F.xxhash64("text").alias("text_key"), scored(F.col("text")).alias("s"))
                   .select("doc_id", "text_key", "s.*"), "scored").dropDuplicates(["doc_id", "text_key"])
-    rest = (rows.select("doc_id", "text_key", F.explode("rare").alias("word")).join(counts, "word", "left")
+    share = (F.coalesce("n", F.lit(0)) + 0.1) / divisor
+    rest = (rows.select("doc_id", "text_key", F.inline("rare")).join(counts, "word", "left")
             .groupBy("doc_id", "text_key").agg(
-                F.count("n").alias("more_known"),
-                F.sum(F.log10((F.coalesce("n", F.lit(0)) + 0.1) / divisor)).alias("more")))
+                F.count("n").alias("more_known"), F.sum(F.log10(share)).alias("more"),
+                F.sum(F.log10(ATTENTION_SHARE * F.pow(F.lit(10.0), "attention") + (1 - ATTENTION_SHARE) * share))
+                .alias("more_score")))
     return join_texts(rows, rest).select(
         "doc_id", "text_key", "n_tokens",
         (F.col("n_known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("base") + F.coalesce("more", F.lit(0.0))).alias("base_score"), "score")
+        (F.col("base") + F.coalesce("more", F.lit(0.0))).alias("base_score"),
+        (F.col("score") + F.coalesce("more_score", F.lit(0.0))).alias("score"))
