@@ -62,8 +62,9 @@ def bucket_weights(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS)
     ``trusted`` names the trusted documents by ``doc_id``; all words of all
     documents are counted.  There are at most ``buckets`` rows.
     """
+    # Both sides grow with the corpus, so this is a merge join at every size.
     marked = docs.select("doc_id", "text").join(
-        trusted.select("doc_id").distinct().withColumn("is_trusted", F.lit(1)), "doc_id", "left")
+        trusted.select("doc_id").distinct().withColumn("is_trusted", F.lit(1)).hint("merge"), "doc_id", "left")
     counts = (marked.select("is_trusted", F.explode(split_words(F.col("text"))).alias("word"))
               .groupBy(bucket_of(F.col("word"), buckets).alias("bucket"))
               .agg(F.count(F.lit(1)).alias("n"), F.count("is_trusted").alias("t")))
