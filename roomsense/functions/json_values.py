@@ -34,13 +34,31 @@ def json_trim(text) -> Column:
 def is_single_json_value(text) -> Column:
     """True when ``text`` holds exactly one JSON value, white space around it allowed.
 
-    Wrapping the text in brackets and counting array elements rejects trailing
-    garbage such as ``412 x`` and lists such as ``1, 2``; ``NaN`` and
-    ``Infinity`` count as values.  NULL and empty text are not values.
+    The text is read as the only element of an array, and again with a second
+    element behind it.  Only a single value gives one and two elements: garbage
+    (``412 x``), lists (``1, 2``) and stray brackets (``412]``, ``1],[2``) do
+    not.  ``NaN`` and ``Infinity`` count as values.  NULL and empty text are
+    not values.
     """
-    t = json_trim(text)
-    n = F.json_array_length(F.concat(F.lit("["), _col(text), F.lit("]")))
-    return (F.coalesce(t.isin(*NON_FINITE_TOKENS) | (n == 1), F.lit(False)))
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+    def elements(end: str) -> Column:
+        return F.size(F.from_json(F.concat(F.lit("["), _col(text), F.lit(end)), "array<string>", strict))
+
+    return F.coalesce(json_trim(text).isin(*NON_FINITE_TOKENS) | ((elements("]") == 1) & (elements(",0]") == 2)),
+                      F.lit(False))
+
+
+def _only_element(raw: Column) -> tuple[Column, Column]:
+    """Whether ``raw`` is one JSON value, and that value as a variant."""
+    def parsed(end: str) -> Column:
+        return F.try_parse_json(F.concat(F.lit("["), raw, F.lit(end)))
+
+    def elements(array: Column) -> Column:
+        return F.size(F.try_variant_get(array, "$", "array<variant>"))
+
+    single = (elements(parsed("]")) == 1) & (elements(parsed(",0]")) == 2)
+    return single, F.try_variant_get(parsed("]"), "$[0]", "variant")
 
 
 _MAX_DOUBLE = 1.7976931348623157e308
@@ -53,7 +71,7 @@ def _finite(x: Column) -> Column:
 
 def _decimal_text_to_double(s: Column) -> Column:
     t = F.regexp_replace(s, _TEXT_WS_EDGES, "")
-    return F.when(t.rlike("^" + DECIMAL_TEXT + "$"), t.cast("double"))
+    return F.when(t.rlike("^" + DECIMAL_TEXT + r"\z"), t.try_cast("double"))
 
 
 def _variant_scalar_to_double(v: Column) -> Column:
@@ -81,10 +99,8 @@ def numeric_value(text, member: Column | bool = False) -> Column:
     """
     raw = _col(text)
     t = json_trim(raw)
-    wrapped = F.try_parse_json(F.concat(F.lit("["), raw, F.lit("]")))
-    single = F.size(F.try_variant_get(wrapped, "$", "array<variant>")) == 1
-    first = F.try_variant_get(wrapped, "$[0]", "variant")
-    direct = (F.when(t.rlike("^" + JSON_NUMBER + "$"), t.cast("double"))
+    single, first = _only_element(raw)
+    direct = (F.when(t.rlike("^" + JSON_NUMBER + r"\z"), t.try_cast("double"))
               .when(t == "true", F.lit(1.0))
               .when(t == "false", F.lit(0.0))
               .when(t.startswith('"') & single, _variant_scalar_to_double(first)))
@@ -101,9 +117,7 @@ def member_value(text) -> Column:
     """Finite number of an object's member ``value`` only; bare numbers do not count."""
     raw = _col(text)
     t = json_trim(raw)
-    wrapped = F.try_parse_json(F.concat(F.lit("["), raw, F.lit("]")))
-    single = F.size(F.try_variant_get(wrapped, "$", "array<variant>")) == 1
-    first = F.try_variant_get(wrapped, "$[0]", "variant")
+    single, first = _only_element(raw)
     return _finite(F.when(t.startswith("{") & single,
                           _variant_scalar_to_double(F.try_variant_get(first, "$.value", "variant"))))
 

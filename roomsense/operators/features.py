@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from roomsense.operators.common import bounded_broadcast, time_bucket
+from roomsense.operators.common import time_bucket
 from roomsense.operators.room_readings import room_series
 from roomsense.operators.series import (DEFAULT_BUCKET_SECONDS, DEFAULT_CHUNK_ROWS,
                                         nearest_asof, row_index, row_lags)
@@ -56,7 +56,7 @@ def co2_changes(measurements: DataFrame, rooms: DataFrame, co2_type: str | None
 
 
 def _attach_room_size(df: DataFrame, rooms: DataFrame) -> DataFrame:
-    sizes = bounded_broadcast(rooms.select("room_id", "m3", "m2"))
+    sizes = rooms.select("room_id", "m3", "m2")
     return df.join(sizes, "room_id", "inner")
 
 
@@ -137,7 +137,7 @@ def room_by_time(rows: DataFrame, rooms: DataFrame, time_col: str = "datetime",
     bins = (rooms.where(F.col("start_measurements") <= F.col("end_measurements"))
             .select("room_id", "room_name", "m3", "m2", "start_measurements", "end_measurements",
                     F.explode(F.sequence(start_b, end_b)).alias("_bin")))
-    bins = bounded_broadcast(bins)
+    bins = bins
     r = rows.withColumn("_bin", time_bucket(time_col, bin_seconds))
     cond = ((r["_bin"] == bins["_bin"]) & (r[time_col] >= bins["start_measurements"])
             & (r[time_col] <= bins["end_measurements"]))

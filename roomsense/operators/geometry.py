@@ -25,13 +25,13 @@ DEFAULT_DEPTH_SCALE = 0.001
 
 def valid_depth_maps(maps: DataFrame) -> Column:
     return (F.col("depth").isNotNull()
-            & (F.size("depth") == F.col("height") * F.col("width")))
+            & (F.size("depth") == F.col("height").cast("long") * F.col("width")))
 
 
 def depth_quarantine(maps: DataFrame) -> DataFrame:
     """Maps that cannot be used, with the reason."""
     reason = (F.when(F.col("depth").isNull(), F.lit("missing depth"))
-              .when(F.size("depth") != F.col("height") * F.col("width"), F.lit("wrong length")))
+              .when(F.size("depth") != F.col("height").cast("long") * F.col("width"), F.lit("wrong length")))
     return maps.select("frame_id", "height", "width", reason.alias("reason")).where(
         F.col("reason").isNotNull())
 

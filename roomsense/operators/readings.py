@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from roomsense.functions.json_values import numeric_value, with_parsed
 from roomsense.functions.labels import co2_label, device_label
-from roomsense.operators.common import bounded_broadcast, seconds_between, time_bucket
+from roomsense.operators.common import seconds_between, time_bucket
 from roomsense.operators.room_readings import (readings_in_rooms, room_all_readings,
                                                room_devices, room_series)
 from roomsense.operators.series import DEFAULT_BUCKET_SECONDS
@@ -107,7 +107,7 @@ def unassigned_devices(measurements: DataFrame, rooms: DataFrame) -> DataFrame:
         "measurement_id", "device_id", "type", "datetime")
     # Anti join against the (small, broadcast) device list: no shuffle of
     # the measurements.
-    devs = bounded_broadcast(room_devices(rooms))
+    devs = room_devices(rooms)
     cond = ((m["device_id"] == devs["device_id"])
             & (m["datetime"] >= devs["start_measurements"])
             & (m["datetime"] <= devs["end_measurements"]))
@@ -156,7 +156,7 @@ def room_device_liveness(measurements: DataFrame, rooms: DataFrame, as_of=None,
                          horizon: str = LIVENESS_HORIZON) -> DataFrame:
     """Whether each room's CO2 sensor and camera were heard within the horizon."""
     live = recent_devices(measurements, as_of, horizon).select("type", "device_id")
-    live = bounded_broadcast(live)
+    live = live
     co2 = live.where(F.col("type") == "co2").select(F.col("device_id").alias("_co2"))
     cam = live.where(F.col("type") == "camera").select(F.col("device_id").alias("_cam"))
     r = (rooms.select("room_id", "co2_device_uuid", "camera_device_uuid")

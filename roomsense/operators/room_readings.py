@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from roomsense.functions.json_values import (measurement_value, member_value, numeric_value,
                                              with_parsed)
-from roomsense.operators.common import bounded_broadcast
 
 ROLES = ("co2", "camera")
 
@@ -45,7 +44,7 @@ def readings_in_rooms(measurements: DataFrame, rooms: DataFrame, roles=ROLES) ->
     One row per (room, role, measurement); ``type`` is not checked.  Columns
     are the measurement's plus room_id and role.
     """
-    devs = bounded_broadcast(room_devices(rooms, roles))
+    devs = room_devices(rooms, roles)
     m = measurements.where(F.col("datetime").isNotNull())
     cond = ((m["device_id"] == devs["device_id"])
             & (m["datetime"] >= devs["start_measurements"])
@@ -69,7 +68,7 @@ def room_all_readings(measurements: DataFrame, rooms: DataFrame) -> DataFrame:
     """
     devs = room_devices(rooms).groupBy("room_id", "device_id", "start_measurements",
                                        "end_measurements").agg(F.min("role").alias("role"))
-    devs = bounded_broadcast(devs)
+    devs = devs
     m = measurements.where(F.col("datetime").isNotNull())
     cond = ((m["device_id"] == devs["device_id"])
             & (m["datetime"] >= devs["start_measurements"])
@@ -102,7 +101,7 @@ def room_series(measurements: DataFrame, rooms: DataFrame, co2_type: str | None
         vals["_vm"] = F.when(F.col("type") == "camera", member_value("value_json"))
     m = with_parsed(m.select("measurement_id", "device_id", "type", "datetime", "value_json"),
                     **vals).drop("value_json")
-    devs = bounded_broadcast(room_devices(rooms, roles))
+    devs = room_devices(rooms, roles)
     cond = ((m["device_id"] == devs["device_id"])
             & (m["datetime"] >= devs["start_measurements"])
             & (m["datetime"] <= devs["end_measurements"]))

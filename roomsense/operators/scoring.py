@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from roomsense.operators import mlp
-from roomsense.operators.common import bounded_broadcast
 from roomsense.schemas import FEATURE_NAMES
 
 MAX_BROADCAST_MODELS = 5_000
@@ -138,7 +137,7 @@ def with_model_ids(rows: DataFrame, models: DataFrame) -> DataFrame:
     """Attach ``_room_model`` and ``_general_model``: the model ids in force for each row."""
     gm = general_model(models).select("model_id").scalar()
     rm = room_models(models).select("room_id", F.col("model_id").alias("_room_model"))
-    return (rows.join(bounded_broadcast(rm), "room_id", "left")
+    return (rows.join(rm, "room_id", "left")
             .withColumn("_general_model", gm))
 
 

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from roomsense.functions.json_values import numeric_value, with_parsed
-from roomsense.operators.common import bounded_broadcast
 from roomsense.operators.room_readings import room_devices
 from roomsense.schemas import LAGS, MEASUREMENTS
 
@@ -61,7 +60,7 @@ def with_liveness(presence: DataFrame, as_of=None, horizon: str = "5 minutes") -
 
 def room_co2_stream_rows(measurements: DataFrame, rooms: DataFrame) -> DataFrame:
     """Numeric readings of each room's CO2 device in its interval (type not checked)."""
-    devs = bounded_broadcast(room_devices(rooms, roles=("co2",)))
+    devs = room_devices(rooms, roles=("co2",))
     m = with_parsed(measurements.where(F.col("datetime").isNotNull())
                     .select("measurement_id", "device_id", "datetime", "value_json"),
                     _v=numeric_value("value_json"))
@@ -162,7 +161,7 @@ def lag_rows_to_features(rows: DataFrame, rooms: DataFrame) -> DataFrame:
     cond = F.col("n") >= HISTORY_ROWS
     for _, name in LAGS:
         cond = cond & F.col(f"co2_change_{name}").isNotNull() & F.col(f"co2_change_{name}_rel").isNotNull()
-    sizes = bounded_broadcast(rooms.select("room_id", "m3", "m2"))
+    sizes = rooms.select("room_id", "m3", "m2")
     return d.where(cond).join(sizes, "room_id")
 
 

@@ -5,6 +5,7 @@ import math
 import re
 
 from roomsense.functions.json_values import is_single_json_value, member_value, numeric_value
+from roomsense.functions.labels import number_text
 
 DECIMAL = re.compile(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?")
 
@@ -13,7 +14,7 @@ PAYLOADS = ["3", " 422.0 ", "0", "-0", "1e2", "1e400", "true", "false", "null",
             '" 7 "', '"٤١"', "[1]", "412 x", "NaN", "Infinity", "-Infinity", "", "  ",
             "{bad", "1, 2", "01", '{"value": 3}', '{"value": "3"}', '{"value": true}',
             '{"value": null}', '{"count": 3}', '{"value": "vier"}', '{"value": 5, "note": "ä€"}',
-            None]
+            "412]", "412] junk", "1],[2", "'abc'", "{'value': 3}", '"5"] x', '{"value": 3}] x', None]
 
 
 def _scalar(v):
@@ -63,3 +64,14 @@ def test_single_json_value(spark):
     for r in df.select("t", is_single_json_value("t").alias("ok")).collect():
         want = r.t is not None and _loads(r.t)[0]
         assert r.ok == want, r
+
+
+def test_numbers_followed_by_line_separators_are_not_numbers(spark):
+    df = spark.createDataFrame([('"412\u2028"',), ('"412\u0085"',), ("412\u2028",)], "t string")
+    assert [r.a for r in df.select(numeric_value("t").alias("a")).collect()] == [None] * 3
+
+
+def test_number_text_of_large_whole_values(spark):
+    df = spark.createDataFrame([(1e15,), (412.0,), (-3.5,), (None,)], "x double")
+    assert [r.a for r in df.select(number_text("x").alias("a")).collect()] == [
+        "1000000000000000", "412", "-3.5", None]
