@@ -33,33 +33,40 @@ def shaped(values: np.ndarray, n_symbols: int) -> dict[str, np.ndarray]:
     return out
 
 
-_MASK = np.triu(np.full((WINDOW, WINDOW), -1e9, np.float32), 1)
+_CAUSAL = np.tril(np.ones((WINDOW, WINDOW), np.float32))
 
 
-def outputs(w: dict[str, np.ndarray], bigram: np.ndarray, x: np.ndarray) -> tuple:
-    """Unnormalised log probabilities after each place of the windows ``x``, and what training reuses."""
+def attend(w: dict[str, np.ndarray], x: np.ndarray) -> tuple:
+    """What the layer makes of the windows ``x`` (last), and the parts that training reuses."""
     e = w["embed"][x] + w["place"][:x.shape[1]]
     q, k, v = e @ w["query"], e @ w["key"], e @ w["value"]
-    a = q @ k.transpose(0, 2, 1) * np.float32(WIDTH ** -0.5) + _MASK[:x.shape[1], :x.shape[1]]
-    np.exp(a - a.max(-1, keepdims=True), out=a)
-    a /= a.sum(-1, keepdims=True)
-    h = e + a @ v
+    a = (q * np.float32(WIDTH ** -0.5)) @ k.transpose(0, 2, 1)
+    np.exp(np.clip(a, -60, 60, out=a), out=a)
+    a *= _CAUSAL[:x.shape[1], :x.shape[1]]
+    a /= (a @ np.ones(x.shape[1], np.float32))[..., None]
+    return e, q, k, v, a, e + a @ v
+
+
+def outputs(w: dict[str, np.ndarray], bigram: np.ndarray, h: np.ndarray, x: np.ndarray) -> np.ndarray:
+    """Unnormalised log probabilities after the symbols ``x``, where the layer gave ``h``."""
     logits = h.reshape(-1, WIDTH) @ w["out"]
-    logits += bigram[x.ravel()]
-    return logits, (e, q, k, v, a, h)
+    logits += bigram.take(x.ravel(), 0)
+    return logits
 
 
-def next_log_probabilities(w: dict[str, np.ndarray], bigram: np.ndarray, x: np.ndarray, y: np.ndarray) -> np.ndarray:
-    """Of the symbols ``y`` that follow each place of ``x``."""
-    logits, _ = outputs(w, bigram, x)
-    picked = logits[np.arange(x.size), y.ravel()]
+def next_log_probabilities(w: dict[str, np.ndarray], bigram: np.ndarray, x: np.ndarray, y: np.ndarray,
+                           chosen: np.ndarray) -> np.ndarray:
+    """Of the symbols ``y`` that follow the ``chosen`` places of the windows ``x``."""
+    logits = outputs(w, bigram, attend(w, x)[-1][chosen], x[chosen])
+    picked = logits[np.arange(len(logits)), y[chosen]]
     np.exp(np.minimum(logits, 80, out=logits), out=logits)
-    return (picked - np.log(logits.sum(-1))).reshape(x.shape)
+    return picked - np.log(logits @ np.ones(logits.shape[1], np.float32))
 
 
 def gradients(w: dict[str, np.ndarray], bigram: np.ndarray, x: np.ndarray, y: np.ndarray) -> dict[str, np.ndarray]:
     """Of the mean negative log probability of the next symbols ``y``."""
-    logits, (e, q, k, v, a, h) = outputs(w, bigram, x)
+    e, q, k, v, a, h = attend(w, x)
+    logits = outputs(w, bigram, h, x)
     d = np.exp(logits - logits.max(-1, keepdims=True))
     d /= d.sum(-1, keepdims=True)
     d[np.arange(d.shape[0]), y.ravel()] -= 1
@@ -119,7 +126,6 @@ def log_probabilities(w: dict[str, np.ndarray], bigram: np.ndarray, texts: list[
         inside = first[:, None] + places < lengths[who][:, None]
         where = np.where(inside, begins[who][:, None] + first[:, None] + places, 0)
         x, y = line[where], line[np.where(inside, where + 1, 0)]
-        picked = next_log_probabilities(w, bigram, x, y)
         fresh = inside & ((first[:, None] == 0) | (places >= CONTEXT))
-        out[where[fresh] + 1] = picked[fresh]
+        out[where[fresh] + 1] = next_log_probabilities(w, bigram, x, y, fresh)
     return np.delete(out, begins)

@@ -17,7 +17,7 @@ from __future__ import annotations
 import math
 import os
 from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -36,7 +36,8 @@ ROUNDS, BATCH, RATE = 3, 64, 0.01
 CACHED_WORDS = 400_000
 # What the attention model counts for in the probability of a word.
 ATTENTION_SHARE = 0.2
-SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# A piece is a word with the blank before it; what exceeds 64 characters is cut.
+SPLIT_PATTERN = " ?[^ ]{1,64}"
 
 
 def read_ranks(path: str) -> bytes:
@@ -44,15 +45,25 @@ def read_ranks(path: str) -> bytes:
         return f.read()
 
 
-def encoder(ranks: bytes) -> Callable[[bytes], list[int]]:
-    """Subword ids of a word, from the lines of a byte-pair rank file."""
-    import base64
+class Subwords:
+    """Cuts words into subword ids, by the lines of a byte-pair rank file."""
 
-    import tiktoken
+    def __init__(self, ranks: bytes):
+        import base64
 
-    table = {base64.b64decode(a): int(b) for a, b in map(bytes.split, ranks.splitlines())}
-    own = tiktoken.Encoding("subwords", pat_str=SPLIT_PATTERN, mergeable_ranks=table, special_tokens={})
-    return lambda word: own.encode_ordinary(" " + word.decode("utf-8", "replace"))
+        import tiktoken
+
+        table = {base64.b64decode(a): int(b) for a, b in map(bytes.split, ranks.splitlines())}
+        self.encoding = tiktoken.Encoding("subwords", pat_str=SPLIT_PATTERN, mergeable_ranks=table, special_tokens={})
+        self.begins = np.zeros(len(table), bool)
+        self.begins[[rank for piece, rank in table.items() if piece.startswith(b" ")]] = True
+
+    def cut(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all ``words``, one after the other, and the place of each word's first."""
+        if not words:
+            return np.zeros(0, np.int64), np.zeros(0, np.int64)
+        ids = self.encoding.encode_to_numpy((b" " + b" ".join(words)).decode("utf-8", "replace"))
+        return ids, np.flatnonzero(self.begins[ids])
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -60,26 +71,25 @@ def words_of(text: str | None) -> list[bytes]:
 
 
 class Symbols:
-    """Turns words into model symbols, remembering recent words."""
+    """Turns texts into the model's symbols."""
 
-    def __init__(self, encode: Callable, symbol: np.ndarray, spread: np.ndarray):
+    def __init__(self, ranks: bytes, symbol: np.ndarray, spread: np.ndarray):
         """``symbol`` and ``spread`` by subword id: its symbol, and its log share of that symbol."""
-        self.encode, self.symbol, self.spread, self.known = encode, symbol, spread, {}
+        self.subwords, self.symbol, self.spread = Subwords(ranks), symbol, spread
 
-    def word(self, word: bytes) -> tuple[bytes, float]:
-        if (found := self.known.get(word)) is None:
-            ids = self.encode(word)
-            found = self.symbol[ids].tobytes(), float(self.spread[ids].sum())
-            if len(self.known) >= CACHED_WORDS:
-                self.known.clear()
-            self.known[word] = found
-        return found
+    def line(self, texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """All texts' symbols in one line, an end mark after each text.
 
-    def text(self, words: list[bytes]) -> tuple[np.ndarray, list[int], list[float]]:
-        """The text's symbols with the end mark; every token's number of symbols and log share."""
-        parts = [*map(self.word, words), (bytes([N_SYMBOLS - 1]), 0.0)]
-        return (np.frombuffer(b"".join([p[0] for p in parts]), np.uint8), [len(p[0]) for p in parts],
-                [p[1] for p in parts])
+        Also every symbol's log share, the places where tokens begin, and the
+        places of the end marks.
+        """
+        ids, begins = self.subwords.cut([word for words in texts for word in words])
+        n_words = np.cumsum([len(words) for words in texts], dtype=np.int64)
+        ends = np.append(begins, len(ids))[n_words]
+        marks = np.arange(len(texts))
+        tokens = np.insert(begins, n_words, ends) + np.repeat(marks, np.diff(n_words, prepend=0) + 1)
+        return (np.insert(self.symbol[ids], ends, N_SYMBOLS - 1), np.insert(self.spread[ids], ends, 0.0), tokens,
+                ends + marks)
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
@@ -106,19 +116,17 @@ def word_counts(docs: DataFrame) -> DataFrame:
 
 def subword_counts(words: DataFrame, ranks) -> np.ndarray:
     """How often each subword id occurs in words counted as ``(word, n)``."""
+    size = len(ranks.value.splitlines())
+
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode, total = encoder(ranks.value), np.zeros(1, np.int64)
+        subwords, total = Subwords(ranks.value), np.zeros(size, np.int64)
         for batch in batches:
-            ids = [encode(w) for w in batch["word"]]
-            times = np.repeat(batch["n"].to_numpy(), [len(x) for x in ids])
-            found = np.bincount(np.concatenate([np.array(x, np.int64) for x in ids]), times).astype(np.int64) \
-                if ids else total
-            size = max(len(total), len(found))
-            total = np.pad(total, (0, size - len(total))) + np.pad(found, (0, size - len(found)))
+            ids, begins = subwords.cut(list(batch["word"]))
+            times = np.repeat(batch["n"].to_numpy(), np.diff(begins, append=len(ids)))
+            total += np.bincount(ids, times, size).astype(np.int64)
         at = np.flatnonzero(total)
         yield pd.DataFrame({"id": at, "n": total[at]})
 
-    size = len(ranks.value.splitlines())
     rows = words.mapInPandas(count, "id long, n long").groupBy("id").agg(F.sum("n")).collect()
     out = np.zeros(size, np.int64)
     for k, n in rows:
@@ -143,15 +151,14 @@ def train(docs: DataFrame, ranks, table) -> tuple[dict[str, np.ndarray], np.ndar
     length = net.WINDOW + 1
 
     def prepare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        symbols, pairs = Symbols(encoder(ranks.value), *table.value), np.zeros(N_SYMBOLS ** 2, np.int64)
+        symbols, pairs = Symbols(ranks.value, *table.value), np.zeros(N_SYMBOLS ** 2, np.int64)
         for batch in batches:
-            windows = []
-            for text in batch["text"]:
-                line = np.concatenate(([N_SYMBOLS - 1], symbols.text(words_of(text))[0])).astype(np.int64)
-                pairs += np.bincount(line[:-1] * N_SYMBOLS + line[1:], minlength=N_SYMBOLS ** 2)
-                windows += [line[at:at + length].astype(np.uint8).tobytes()
-                            for at in range(0, len(line) - length + 1, net.WINDOW * TRAIN_EVERY)]
-            yield pd.DataFrame({"pair": -1, "n": 0, "window": windows})
+            line, _, _, ends = symbols.line([words_of(text) for text in batch["text"]])
+            line = np.concatenate(([N_SYMBOLS - 1], line)).astype(np.uint8)
+            pairs += np.bincount(line[:-1].astype(np.int64) * N_SYMBOLS + line[1:], minlength=N_SYMBOLS ** 2)
+            windows = [line[at:at + length].tobytes() for begin, end in zip([0, *(ends + 1)], ends + 1)
+                       for at in range(begin, end - length + 2, net.WINDOW * TRAIN_EVERY)]
+            yield pd.DataFrame({"pair": [-1 - k % ROUNDS for k in range(len(windows))], "n": 0, "window": windows})
         at = np.flatnonzero(pairs)
         yield pd.DataFrame({"pair": at, "n": pairs[at], "window": None})
 
@@ -163,7 +170,6 @@ def train(docs: DataFrame, ranks, table) -> tuple[dict[str, np.ndarray], np.ndar
     single = (pairs.sum(0) + 0.5) / (pairs.sum() + 0.5 * N_SYMBOLS)
     bigram = np.log((pairs + 5 * single) / (pairs.sum(1, keepdims=True) + 5)).astype(np.float32)
 
-    windows = prepared.where("pair < 0").select("window")
     weights = net.initial(N_SYMBOLS)
     for turn in range(ROUNDS):
         start = spark.sparkContext.broadcast((net.flat(weights), bigram))
@@ -179,7 +185,8 @@ def train(docs: DataFrame, ranks, table) -> tuple[dict[str, np.ndarray], np.ndar
             if trainer.steps:
                 yield pd.DataFrame({"steps": [trainer.steps], "weights": [net.flat(trainer.w)]})
 
-        fitted = windows.mapInPandas(fit, "steps long, weights array<float>")
+        # Every round has its own share of the windows.
+        fitted = prepared.where(F.col("pair") == -1 - turn).select("window").mapInPandas(fit, "steps long, weights array<float>")
         mean = (fitted.select("steps", F.posexplode("weights").alias("at", "w")).groupBy("at")
                 .agg((F.sum(F.col("w") * F.col("steps")) / F.sum("steps")).alias("w")).collect())
         if mean:
@@ -211,43 +218,39 @@ def score_documents(docs: DataFrame, is_training: Column, tokenizer: str | None
     table = context.broadcast(symbol_table(subword_counts(counts, ranks)))
     model = context.broadcast(train(training, ranks, table))
 
-    @F.pandas_udf("n_tokens long, n_known long, base double, score double, rare array<struct<word: binary, attention: double>>")
+    @F.pandas_udf("n_tokens long, n_known long, base double, score double, rare array<binary>, attention array<double>")
     def scored(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        symbols, common = Symbols(encoder(ranks.value), *table.value), frequent.value
-        logs = {w: math.log10((n + 0.1) / divisor) for w, n in common.items()}
+        symbols = Symbols(ranks.value, *table.value)
+        logs = {w: math.log10((n + 0.1) / divisor) for w, n in frequent.value.items()}
         end = math.log10((n_ends + 0.1) / divisor)
-        for texts in batches:
-            out = []
-            for at in range(0, len(texts), 256):
-                lines, sizes, shares, plain, facts = [], [], [], [], []
-                for text in texts.iloc[at:at + 256]:
-                    words = words_of(text)
-                    own = [logs.get(w, -math.inf) for w in words]
-                    rare = [k for k, x in enumerate(own) if x == -math.inf]
-                    line, size, share = symbols.text(words)
-                    lines.append(line)
-                    sizes += size
-                    shares += share
-                    plain += [*own, end]
-                    facts.append((len(words) + 1, len(words) - len(rare) + (n_ends > 0),
-                                  math.fsum(x for x in own if x > -math.inf) + end, words, rare))
-                begins = np.cumsum([0, *sizes[:-1]])
-                attention = np.add.reduceat(net.log_probabilities(*model.value, lines).astype(float), begins)
-                attention = (attention + shares) / math.log(10)
-                plain = np.array(plain)
+        for batch in batches:
+            parts = []
+            for at in range(0, len(batch), 256):
+                texts = [words_of(text) for text in batch.iloc[at:at + 256]]
+                line, spread, tokens, ends = symbols.line(texts)
+                found = net.log_probabilities(*model.value, np.split(line, ends[:-1] + 1)) + spread
+                attention = np.add.reduceat(found, tokens) / math.log(10)
+                plain = np.array([x for words in texts for x in (*[logs.get(w, math.nan) for w in words], end)])
                 # Rare words are left to the join, which knows their counts.
-                both = np.where(plain == -math.inf, 0.0, np.log10(
+                rare = np.isnan(plain)
+                both = np.where(rare, 0.0, np.log10(
                     ATTENTION_SHARE * 10 ** attention + (1 - ATTENTION_SHARE) * 10 ** plain))
-                texts_at = np.cumsum([0, *(f[0] for f in facts[:-1])])
-                out += [(n, k, base, score, [{"word": words[r], "attention": attention[at + r]} for r in rare])
-                        for (n, k, base, words, rare), score, at in
-                        zip(facts, np.add.reduceat(both, texts_at), texts_at)]
-            yield pd.DataFrame(out, columns=["n_tokens", "n_known", "base", "score", "rare"])
+                sizes = np.array([len(words) + 1 for words in texts])
+                begins = np.cumsum(sizes) - sizes
+                n_rare = np.add.reduceat(rare.astype(np.int64), begins)
+                parts.append(pd.DataFrame({
+                    "n_tokens": sizes, "n_known": sizes - n_rare - (n_ends == 0),
+                    "base": np.add.reduceat(np.where(rare, 0.0, plain), begins), "score": np.add.reduceat(both, begins),
+                    "rare": [[words[k] for k in np.flatnonzero(rare[b:b + len(words)])] for words, b in zip(texts, begins)],
+                    "attention": np.split(attention[rare], np.cumsum(n_rare)[:-1])}))
+            yield pd.concat(parts) if parts else pd.DataFrame(
+                columns=["n_tokens", "n_known", "base", "score", "rare", "attention"])
 
     rows = stored(docs.select("doc_id", F.xxhash64("text").alias("text_key"), scored(F.col("text")).alias("s"))
                   .select("doc_id", "text_key", "s.*"), "scored").dropDuplicates(["doc_id", "text_key"])
     share = (F.coalesce("n", F.lit(0)) + 0.1) / divisor
-    rest = (rows.select("doc_id", "text_key", F.inline("rare")).join(counts, "word", "left")
+    words = F.inline(F.arrays_zip(F.col("rare").alias("word"), "attention"))
+    rest = (rows.select("doc_id", "text_key", words).join(counts, "word", "left")
             .groupBy("doc_id", "text_key").agg(
                 F.count("n").alias("more_known"), F.sum(F.log10(share)).alias("more"),
                 F.sum(F.log10(ATTENTION_SHARE * F.pow(F.lit(10.0), "attention") + (1 - ATTENTION_SHARE) * share))
