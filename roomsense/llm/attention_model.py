@@ -38,8 +38,10 @@ _CAUSAL = np.tril(np.ones((WINDOW, WINDOW), np.float32))
 
 def attend(w: dict[str, np.ndarray], x: np.ndarray) -> tuple:
     """What the layer makes of the windows ``x`` (last), and the parts that training reuses."""
-    e = w["embed"][x] + w["place"][:x.shape[1]]
-    q, k, v = e @ w["query"], e @ w["key"], e @ w["value"]
+    e = w["embed"].take(x, 0)
+    e += w["place"][:x.shape[1]]
+    rows = e.reshape(-1, WIDTH)
+    q, k, v = ((rows @ w[name]).reshape(e.shape) for name in ("query", "key", "value"))
     a = (q * np.float32(WIDTH ** -0.5)) @ k.transpose(0, 2, 1)
     np.exp(np.clip(a, -60, 60, out=a), out=a)
     a *= _CAUSAL[:x.shape[1], :x.shape[1]]
@@ -57,8 +59,9 @@ def outputs(w: dict[str, np.ndarray], bigram: np.ndarray, h: np.ndarray, x: np.n
 def next_log_probabilities(w: dict[str, np.ndarray], bigram: np.ndarray, x: np.ndarray, y: np.ndarray,
                            chosen: np.ndarray) -> np.ndarray:
     """Of the symbols ``y`` that follow the ``chosen`` places of the windows ``x``."""
-    logits = outputs(w, bigram, attend(w, x)[-1][chosen], x[chosen])
-    picked = logits[np.arange(len(logits)), y[chosen]]
+    places = np.flatnonzero(chosen)
+    logits = outputs(w, bigram, attend(w, x)[-1].reshape(-1, WIDTH).take(places, 0), x.take(places))
+    picked = logits[np.arange(len(logits)), y.take(places)]
     np.exp(np.minimum(logits, 80, out=logits), out=logits)
     return picked - np.log(logits @ np.ones(logits.shape[1], np.float32))
 
@@ -125,7 +128,7 @@ def log_probabilities(w: dict[str, np.ndarray], bigram: np.ndarray, texts: list[
         who, first = owner[at:at + batch], number[at:at + batch] * step
         inside = first[:, None] + places < lengths[who][:, None]
         where = np.where(inside, begins[who][:, None] + first[:, None] + places, 0)
-        x, y = line[where], line[np.where(inside, where + 1, 0)]
+        x, y = line.take(where), line.take(where + 1, mode="clip")
         fresh = inside & ((first[:, None] == 0) | (places >= CONTEXT))
         out[where[fresh] + 1] = next_log_probabilities(w, bigram, x, y, fresh)
     return np.delete(out, begins)

@@ -18,6 +18,7 @@ import math
 import os
 from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -33,7 +34,9 @@ FREQUENT_WORDS = 100_000
 # One of so many consecutive windows of a training document is trained on, its first one always.
 TRAIN_EVERY = 8
 ROUNDS, BATCH, RATE = 3, 64, 0.01
-CACHED_WORDS = 400_000
+CACHED_WORDS = 200_000
+# Texts are handled together up to so many characters, which bounds a task's memory.
+CHUNK = 1 << 20
 # What the attention model counts for in the probability of a word.
 ATTENTION_SHARE = 0.2
 # A piece is a word with the blank before it; what exceeds 64 characters is cut.
@@ -70,12 +73,31 @@ def words_of(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "replace").lower().split()
 
 
+@lru_cache(maxsize=1)
+def subwords_of(ranks: bytes) -> Subwords:
+    """One for all tasks of a worker: loading the ranks takes a while."""
+    return Subwords(ranks)
+
+
+def chunks(texts: pd.Series) -> Iterator[list[list[bytes]]]:
+    """The words of each text, some texts at a time."""
+    part, held = [], 0
+    for text in texts:
+        part.append(words_of(text))
+        held += len(text or "")
+        if held >= CHUNK:
+            yield part
+            part, held = [], 0
+    if part:
+        yield part
+
+
 class Symbols:
     """Turns texts into the model's symbols."""
 
     def __init__(self, ranks: bytes, symbol: np.ndarray, spread: np.ndarray):
         """``symbol`` and ``spread`` by subword id: its symbol, and its log share of that symbol."""
-        self.subwords, self.symbol, self.spread = Subwords(ranks), symbol, spread
+        self.subwords, self.symbol, self.spread = subwords_of(ranks), symbol, spread
 
     def line(self, texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """All texts' symbols in one line, an end mark after each text.
@@ -119,7 +141,7 @@ def subword_counts(words: DataFrame, ranks) -> np.ndarray:
     size = len(ranks.value.splitlines())
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        subwords, total = Subwords(ranks.value), np.zeros(size, np.int64)
+        subwords, total = subwords_of(ranks.value), np.zeros(size, np.int64)
         for batch in batches:
             ids, begins = subwords.cut(list(batch["word"]))
             times = np.repeat(batch["n"].to_numpy(), np.diff(begins, append=len(ids)))
@@ -152,8 +174,8 @@ def train(docs: DataFrame, ranks, table) -> tuple[dict[str, np.ndarray], np.ndar
 
     def prepare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         symbols, pairs = Symbols(ranks.value, *table.value), np.zeros(N_SYMBOLS ** 2, np.int64)
-        for batch in batches:
-            line, _, _, ends = symbols.line([words_of(text) for text in batch["text"]])
+        for texts in (part for batch in batches for part in chunks(batch["text"])):
+            line, _, _, ends = symbols.line(texts)
             line = np.concatenate(([N_SYMBOLS - 1], line)).astype(np.uint8)
             pairs += np.bincount(line[:-1].astype(np.int64) * N_SYMBOLS + line[1:], minlength=N_SYMBOLS ** 2)
             windows = [line[at:at + length].tobytes() for begin, end in zip([0, *(ends + 1)], ends + 1)
@@ -225,8 +247,7 @@ def score_documents(docs: DataFrame, is_training: Column, tokenizer: str | None
         end = math.log10((n_ends + 0.1) / divisor)
         for batch in batches:
             parts = []
-            for at in range(0, len(batch), 256):
-                texts = [words_of(text) for text in batch.iloc[at:at + 256]]
+            for texts in chunks(batch):
                 line, spread, tokens, ends = symbols.line(texts)
                 found = net.log_probabilities(*model.value, np.split(line, ends[:-1] + 1)) + spread
                 attention = np.add.reduceat(found, tokens) / math.log(10)
