@@ -1,25 +1,26 @@
 """Selecting saved models and scoring feature rows with them.
 
-The models in force (newest per scope and room) are few; after a size check
-they are broadcast once and every task scores its rows in Arrow batches with
-a NumPy forward pass.  Beyond the size limit, model parameters are joined to
-the rows instead, which works for any number of models.
+Rows are packed by room and day, so that a pack holds what one sensor sends in
+a day.  Each pack is joined to its room's model and to the general one, and an
+Arrow-batched function runs the network over the whole pack.  This works alike
+for any number of rooms and models.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from roomsense.operators import mlp
 from roomsense.schemas import FEATURE_NAMES
 
-MAX_BROADCAST_MODELS = 5_000
 MODEL_COLUMNS = ["model_id", "scope", "room_id", "trained_at", "feature_names", "mean", "scale",
                  "layer_sizes", "weights"]
+NETWORK = ["feature_names", "mean", "scale", "layer_sizes", "weights"]
+OUTPUTS = {"room": "predicted_occupancy_room_specific", "general": "predicted_occupancy_general"}
 
 
 def model_load(models: DataFrame) -> DataFrame:
@@ -39,113 +40,45 @@ def room_models(models: DataFrame) -> DataFrame:
     return model_load(models.where((F.col("scope") == "room") & F.col("room_id").isNotNull()))
 
 
-def _predict_frame(pdf: pd.DataFrame, lookup) -> np.ndarray:
-    out = np.full(len(pdf), np.nan)
-    keys = pdf["_mk"].to_numpy()
-    for key in pd.unique(keys):
-        if key is None or (isinstance(key, float) and np.isnan(key)):
+@F.pandas_udf(T.ArrayType(T.DoubleType()))
+def _network_outputs(inputs: pd.Series, zero_input: pd.Series, names: pd.Series, mean: pd.Series, scale: pd.Series,
+                     sizes: pd.Series, weights: pd.Series) -> pd.Series:
+    """One output per feature row of a pack; NULLs for a pack without a model."""
+    packs = []
+    for values, zero, own, m, s, layers, w in zip(inputs, zero_input, names, mean, scale, sizes, weights):
+        x = np.asarray(values, float).reshape(-1, len(FEATURE_NAMES))
+        if w is None:
+            packs.append([None] * len(x))
             continue
-        mdl = lookup(key, pdf, keys == key)
-        if mdl is None:
-            continue
-        names, mean, scale, sizes, w = mdl
-        sel = keys == key
-        x = pdf.loc[sel, list(names)].to_numpy(dtype=float)
-        out[sel] = mlp.forward(w, sizes, mlp.standardise(x, mean, scale))
-    return out
+        x = mlp.standardise(x[:, [FEATURE_NAMES.index(name) for name in own]], m, s)
+        found = mlp.forward(np.asarray(w, float), [int(n) for n in layers], np.zeros_like(x) if zero else x)
+        packs.append([None if np.isnan(value) else value for value in found])
+    return pd.Series(packs, dtype=object)
 
 
-def _model_tuple(row):
-    return (list(row["feature_names"]), np.asarray(row["mean"], float), np.asarray(row["scale"], float),
-            [int(s) for s in row["layer_sizes"]], np.asarray(row["weights"], float))
+def _outputs(model: str, zero_input: bool) -> Column:
+    return _network_outputs("_inputs", F.lit(zero_input), *[F.col(f"{model}.{c}") for c in NETWORK])
 
 
-def score(spark: SparkSession, rows: DataFrame, models: DataFrame, key: Column | str,
-          out: str, max_broadcast: int = MAX_BROADCAST_MODELS, zero_input: bool = False) -> DataFrame:
-    """Add ``out``: each row's prediction by the model whose model_id is ``key``.
+def predict(rows: DataFrame, models: DataFrame, scopes: tuple[str, ...] = ("room", "general"),
+            zero_input: bool = False) -> DataFrame:
+    """``rows`` with the estimates of the models in force, one column for each of ``scopes``.
 
-    ``models`` must hold the candidate models (one per model_id).  Rows whose
-    key is NULL or unknown get NULL.  With ``zero_input`` every row is scored
-    as the all-zero standardised input, as happens when a scaler is refitted
-    on a single row.
+    Rows without a model get NULL.  With ``zero_input`` every row is scored as
+    the all-zero standardised input, as happens when a scaler is refitted on a
+    single row.
     """
-    k = F.col(key) if isinstance(key, str) else key
-    rows = rows.withColumn("_mk", k)
-    small = models.select("model_id", "feature_names", "mean", "scale", "layer_sizes",
-                          "weights").limit(max_broadcast + 1).collect()
-    schema = T.StructType(list(rows.schema.fields) + [T.StructField(out, T.DoubleType(), True)])
-    if len(small) <= max_broadcast:
-        table = {int(r["model_id"]): _model_tuple(r.asDict()) for r in small}
-        bc = spark.sparkContext.broadcast(table)
-
-        def run(batches):
-            tab = bc.value
-            for pdf in batches:
-                if zero_input:
-                    pred = _zero_predict(pdf, tab)
-                else:
-                    pred = _predict_frame(pdf, lambda key, _p, _s: tab.get(int(key)))
-                pdf[out] = pred
-                yield pdf
-        return rows.mapInPandas(run, schema).drop("_mk")
-    # Many models: carry each row's model parameters with it.
-    params = models.select(F.col("model_id").alias("_mk"), F.col("feature_names").alias("_fn"),
-                           F.col("mean").alias("_mean"), F.col("scale").alias("_scale"),
-                           F.col("layer_sizes").alias("_ls"), F.col("weights").alias("_w"))
-    joined = rows.join(params, "_mk", "left")
-
-    def run_joined(batches):
-        for pdf in batches:
-            def lookup(key, p, sel):
-                r = p.loc[sel].iloc[0]
-                if r["_w"] is None:
-                    return None
-                return (list(r["_fn"]), np.asarray(r["_mean"], float), np.asarray(r["_scale"], float),
-                        [int(s) for s in r["_ls"]], np.asarray(r["_w"], float))
-            if zero_input:
-                pred = np.full(len(pdf), np.nan)
-                for key in pd.unique(pdf["_mk"]):
-                    if key is None or (isinstance(key, float) and np.isnan(key)):
-                        continue
-                    sel = (pdf["_mk"] == key).to_numpy()
-                    m = lookup(key, pdf, sel)
-                    if m is not None:
-                        pred[sel] = mlp.forward(m[4], m[3], np.zeros((sel.sum(), len(m[0]))))
-            else:
-                pred = _predict_frame(pdf, lookup)
-            res = pdf.drop(columns=["_fn", "_mean", "_scale", "_ls", "_w"])
-            res[out] = pred
-            yield res
-    return joined.mapInPandas(run_joined, schema).drop("_mk")
-
-
-def _zero_predict(pdf: pd.DataFrame, tab) -> np.ndarray:
-    out = np.full(len(pdf), np.nan)
-    keys = pdf["_mk"].to_numpy()
-    for key in pd.unique(keys):
-        if key is None or (isinstance(key, float) and np.isnan(key)):
-            continue
-        m = tab.get(int(key))
-        if m is None:
-            continue
-        sel = keys == key
-        out[sel] = mlp.forward(m[4], m[3], np.zeros((int(sel.sum()), len(m[0]))))
-    return out
-
-
-def with_model_ids(rows: DataFrame, models: DataFrame) -> DataFrame:
-    """Attach ``_room_model`` and ``_general_model``: the model ids in force for each row."""
-    gm = general_model(models).select("model_id").scalar()
-    rm = room_models(models).select("room_id", F.col("model_id").alias("_room_model"))
-    return (rows.join(rm, "room_id", "left")
-            .withColumn("_general_model", gm))
-
-
-def predict_both(spark: SparkSession, rows: DataFrame, models: DataFrame,
-                 zero_input: bool = False) -> DataFrame:
-    """Add predicted_occupancy_room_specific and predicted_occupancy_general."""
-    sel = model_load(models)
-    r = with_model_ids(rows, models)
-    r = score(spark, r, sel, "_room_model", "predicted_occupancy_room_specific", zero_input=zero_input)
-    r = score(spark, r, sel, "_general_model", "predicted_occupancy_general", zero_input=zero_input)
-    return r.drop("_room_model", "_general_model")
+    packs = rows.groupBy(F.col("room_id").alias("_room"), F.to_date("datetime").alias("_day")).agg(
+        F.collect_list(F.struct(*rows.columns)).alias("_row"))
+    inputs = F.transform("_row", lambda r: F.array(*[r[c].cast("double") for c in FEATURE_NAMES]))
+    packs = packs.select("_room", "_row", F.flatten(inputs).alias("_inputs"))
+    if "room" in scopes:
+        own = room_models(models).select(F.col("room_id").alias("_room"), F.struct(*NETWORK).alias("_of_room"))
+        packs = packs.join(own, "_room", "left")
+    if "general" in scopes:
+        # At most one row, so sending it to every task is safe.
+        packs = packs.join(F.broadcast(general_model(models).select(F.struct(*NETWORK).alias("_of_general"))),
+                           how="left")
+    scored = packs.select("_row", *[_outputs(f"_of_{scope}", zero_input).alias(OUTPUTS[scope]) for scope in scopes])
+    return scored.select(F.inline(F.arrays_zip("_row", *[OUTPUTS[scope] for scope in scopes]))).select(
+        "_row.*", *[OUTPUTS[scope] for scope in scopes])

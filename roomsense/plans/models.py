@@ -86,21 +86,20 @@ def model_load(spark: SparkSession, tables: str) -> DataFrame:
     return sc.model_load(Tables(spark, tables).models)
 
 
-def _scored_features(spark: SparkSession, tables: str, zero_input: bool = False) -> DataFrame:
+def _scored_features(spark: SparkSession, tables: str, **kw) -> DataFrame:
     t = Tables(spark, tables)
-    return sc.predict_both(spark, fe.scoring_features(t.measurements, t.rooms), t.models,
-                           zero_input=zero_input)
+    return sc.predict(fe.scoring_features(t.measurements, t.rooms), t.models, **kw)
 
 
 def predict_general(spark: SparkSession, tables: str) -> DataFrame:
     """Every room's feature history scored with the general model."""
-    return _scored_features(spark, tables).select(
+    return _scored_features(spark, tables, scopes=("general",)).select(
         "room_id", "measurement_id", "datetime", "predicted_occupancy_general")
 
 
 def predict_room(spark: SparkSession, tables: str) -> DataFrame:
     """Every room's feature history scored with its own room model."""
-    return _scored_features(spark, tables).select(
+    return _scored_features(spark, tables, scopes=("room",)).select(
         "room_id", "measurement_id", "datetime", "predicted_occupancy_room_specific")
 
 
@@ -120,8 +119,8 @@ def prediction_history(spark: SparkSession, tables: str) -> DataFrame:
 
 def write_prediction_history(spark: SparkSession, tables: str, out_path: str) -> DataFrame:
     """Write predictions partitioned by room, replacing earlier ones of the same rooms."""
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    prediction_history(spark, tables).write.mode("overwrite").partitionBy("room_id").parquet(out_path)
+    (prediction_history(spark, tables).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("room_id").parquet(out_path))
     return spark.read.parquet(out_path)
 
 
@@ -130,7 +129,7 @@ def live_prediction(spark: SparkSession, tables: str) -> DataFrame:
     t = Tables(spark, tables)
     latest = rd.latest_reading(t.measurements, t.rooms)
     feats = fe.latest_features(fe.scoring_features(t.measurements, t.rooms))
-    scored = sc.predict_both(spark, feats, t.models).select(
+    scored = sc.predict(feats, t.models).select(
         "room_id", F.col("measurement_id").alias("feature_id"),
         "predicted_occupancy_room_specific", "predicted_occupancy_general")
     return latest.join(scored, "room_id", "left").select(
@@ -142,21 +141,19 @@ def live_prediction_refit(spark: SparkSession, tables: str) -> DataFrame:
     """The live estimate with the scaler refitted on the single newest row (all-zero input)."""
     t = Tables(spark, tables)
     feats = fe.latest_features(fe.scoring_features(t.measurements, t.rooms))
-    return sc.predict_both(spark, feats, t.models, zero_input=True).select(
+    return sc.predict(feats, t.models, zero_input=True).select(
         "room_id", F.col("measurement_id").alias("feature_id"),
         "predicted_occupancy_room_specific", "predicted_occupancy_general")
 
 
-def _scored_training(spark: SparkSession, tables: str) -> DataFrame:
-    t = Tables(spark, tables)
-    rows = _split_rows(spark, tables)
-    return sc.predict_both(spark, rows, t.models)
+def _scored_test_rows(spark: SparkSession, tables: str, **kw) -> DataFrame:
+    return sc.predict(_split_rows(spark, tables).where("is_test"), Tables(spark, tables).models, **kw)
 
 
 def evaluate_mse(spark: SparkSession, tables: str) -> DataFrame:
     """Test-split mean squared error of the general and every room model in force."""
     t = Tables(spark, tables)
-    s = _scored_training(spark, tables).where(F.col("is_test"))
+    s = _scored_test_rows(spark, tables)
     gm = sc.general_model(t.models).select("model_id")
     rm = sc.room_models(t.models).select("room_id", "model_id")
     gen = (s.agg(F.count(F.lit(1)).alias("n_test"),
@@ -176,14 +173,14 @@ def evaluate_mse(spark: SparkSession, tables: str) -> DataFrame:
 
 def actual_vs_predicted(spark: SparkSession, tables: str) -> DataFrame:
     """Every test row's camera count beside the general model's estimate."""
-    s = _scored_training(spark, tables).where(F.col("is_test"))
+    s = _scored_test_rows(spark, tables, scopes=("general",))
     return s.select("room_id", "measurement_id", F.col("camera_value").alias("actual"),
                     F.col("predicted_occupancy_general").alias("predicted"))
 
 
 def prediction_error_daily(spark: SparkSession, tables: str) -> DataFrame:
     """Daily mean absolute error of both models per room on labelled readings."""
-    s = _scored_training(spark, tables)
+    s = sc.predict(_split_rows(spark, tables), Tables(spark, tables).models)
     return (s.groupBy("room_id", F.to_date("datetime").alias("day"))
             .agg(F.count(F.lit(1)).alias("n"),
                  F.avg(F.abs(F.col("camera_value") - F.col("predicted_occupancy_room_specific"))).alias("mae_room"),

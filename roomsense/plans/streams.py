@@ -88,8 +88,7 @@ def start_occupancy(spark: SparkSession, tables: str, run: str):
         batch = batch.persist()
         try:
             feats = st.lag_rows_to_features(batch.where(F.col("kind") == "row"), rooms)
-            scored = sc.predict_both(spark, feats.select("room_id", "measurement_id", "datetime",
-                                                         *FEATURE_NAMES), models)
+            scored = sc.predict(feats.select("room_id", "measurement_id", "datetime", *FEATURE_NAMES), models)
             scored.select("room_id", "measurement_id", "datetime", "co2_value",
                           "predicted_occupancy_room_specific", "predicted_occupancy_general") \
                 .write.mode("overwrite").parquet(f"{run}/predictions/batch={batch_id}")

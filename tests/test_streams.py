@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from roomsense.operators import ingest as ig
 from roomsense.operators import readings as rd
 from roomsense.operators.features import scoring_features
-from roomsense.operators.scoring import predict_both
+from roomsense.operators.scoring import predict
 from roomsense.plans import streams
 from roomsense.sources.store import read_store
 from roomsense.sources.tables import Tables
@@ -65,7 +65,7 @@ def test_stream_occupancy_equals_batch_without_late_rows(spark, sf001):
                 high = r.datetime if high is None else max(high, r.datetime)
     kept_ids = set(keep)
     m = t.measurements.where(F.col("measurement_id").isin(list(kept_ids)))
-    batch = predict_both(spark, scoring_features(m, t.rooms), t.models)
+    batch = predict(scoring_features(m, t.rooms), t.models)
     want = {(r.room_id, r.measurement_id): r.predicted_occupancy_general for r in batch.collect()}
     have = {(r.room_id, r.measurement_id): r.predicted_occupancy_general for r in got.collect()}
     assert set(have) == set(want)
