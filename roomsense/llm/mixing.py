@@ -2,9 +2,10 @@
 
 Token counts by source, language and topic are raked until their sums over
 each of the three match the target shares.  The ratio of raked to actual
-tokens gives every cell a sampling rate; rates are scaled together, with 1 as
-the limit, so that the expected sample has the wished share of all tokens.
-Documents are then drawn by a hash of their id.
+tokens gives every cell a sampling rate; rates are scaled together so that the
+expected sample has the wished share of all tokens.  Documents are then drawn by
+a hash of their id.  A rate above 1 repeats a cell's documents: 2.3 gives each
+twice and three in ten of them once more.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roomsense.llm.common import rows_of_texts, split_words, stored
+from roomsense.llm.common import split_words, stored
 
 MARGINS = ("source", "lang", "topic")
 # Default targets are natural shares raised to this power: below 1, small groups gain.
@@ -66,20 +67,44 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame]) -> DataFrame:
 
 
 def sampling_rates(cells: DataFrame, keep_share: float = KEEP_SHARE) -> DataFrame:
-    """``cells`` with ``rate``: proportional to weight per token, at most 1.
+    """``cells`` with ``rate``: proportional to weight per token, and above 1 where a cell has to be repeated.
 
-    Cells at the limit cannot give more, so the others are scaled up until the
-    expected sample holds ``keep_share`` of all tokens.
+    The expected sample holds ``keep_share`` of all tokens.
     """
-    ratio, scale, before = F.col("weight") / F.col("tokens"), 0.0, -1.0
-    total = cells.agg(F.sum("tokens")).first()[0] or 0
-    while scale > before:
-        full = ratio * scale >= 1
-        taken, open_ = cells.agg(F.sum(F.when(full, F.col("tokens"))), F.sum(F.when(~full, F.col("weight")))).first()
-        if not open_:
-            break
-        before, scale = scale, max(scale, (keep_share * total - (taken or 0)) / open_)
-    return cells.withColumn("rate", F.least(ratio * scale, F.lit(1.0)))
+    tokens, weight = cells.agg(F.sum("tokens"), F.sum("weight")).first()
+    scale = keep_share * tokens / weight if weight else 0.0
+    return cells.withColumn("rate", F.col("weight") / F.col("tokens") * scale)
+
+
+def margins_of(docs: DataFrame, topic: Column | None = None) -> dict[str, Column]:
+    """Source, language and topic of each of ``docs``; null ones count as the empty name."""
+    name = lambda c: F.coalesce(docs[c].cast("string"), F.lit(""))
+    return {"source": name("source"), "lang": name("lang"),
+            "topic": topic_of(F.coalesce(docs["text"], F.lit(""))) if topic is None else topic}
+
+
+def cell_rates(rows: DataFrame, targets: dict[str, DataFrame] | None, keep_share: float) -> DataFrame:
+    """The margins and ``rate`` of every cell of ``rows``, which have the margins and ``n_tokens``."""
+    cells = stored(rows.groupBy(*MARGINS).agg(F.sum("n_tokens").alias("tokens")), "cells")
+    wished = {m: (targets or {}).get(m) for m in MARGINS}
+    wished = {m: stored(tempered(cells, m) if t is None else t, "targets") for m, t in wished.items()}
+    return sampling_rates(rake(cells, wished), keep_share).select(*MARGINS, "rate")
+
+
+def drawn(rows: DataFrame, text_key: Column, seed: int, rate: str = "rate") -> DataFrame:
+    """Each of ``rows`` as often as its column ``rate`` says; the fraction is drawn by id and text."""
+    draw = F.pmod(F.xxhash64("doc_id", text_key, F.lit(seed)), F.lit(1 << 52)) / float(1 << 52)
+    whole = F.floor(rate)
+    copies = (whole + (draw < F.col(rate) - whole).cast("int")).cast("int")
+    return rows.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), copies))).drop("_copy")
+
+
+def weighed(docs: DataFrame, topic: Column | None = None) -> DataFrame:
+    """``(doc_id, text_key, source, lang, topic, n_tokens)`` of all rows."""
+    return stored(docs.select(
+        "doc_id", F.xxhash64("text").alias("text_key"), *[c.alias(m) for m, c in margins_of(docs, topic).items()],
+        F.greatest(F.size(split_words(F.coalesce("text", F.lit("")))), F.lit(1)).cast("long").alias("n_tokens")),
+        "weighed")
 
 
 def mix_documents(docs: DataFrame, topic: Column | None = None, targets: dict[str, DataFrame] | None = None,
@@ -89,23 +114,19 @@ def mix_documents(docs: DataFrame, topic: Column | None = None, targets: dict[st
     ``targets`` maps source, lang or topic to a table of shares (columns named
     like the margin, and ``target``); margins left out are tempered.  Null
     margins count as the empty name.  Texts without words weigh one token.
-    Rows equal in id and text share one draw.
+    Rows equal in id and text share one draw.  A document with a rate above 1
+    comes in several equal rows.
     """
-    name = lambda c: F.coalesce(F.col(c).cast("string"), F.lit(""))
-    text = F.coalesce("text", F.lit(""))
-    rows = stored(docs.select(
-        "doc_id", F.xxhash64("text").alias("text_key"), name("source").alias("source"), name("lang").alias("lang"),
-        (topic_of(text) if topic is None else topic).alias("topic"),
-        F.greatest(F.size(split_words(text)), F.lit(1)).cast("long").alias("n_tokens")), "weighed")
-    cells = stored(rows.groupBy(*MARGINS).agg(F.sum("n_tokens").alias("tokens")), "cells")
-    wished = {m: (targets or {}).get(m) for m in MARGINS}
-    wished = {m: tempered(cells, m) if t is None else t for m, t in wished.items()}
-    rated = sampling_rates(rake(cells, {m: stored(t, "targets") for m, t in wished.items()}), keep_share)
-    draw = F.pmod(F.xxhash64("doc_id", "text_key", F.lit(seed)), F.lit(1 << 52)) / float(1 << 52)
-    return (rows.join(rated.select(*MARGINS, "rate"), list(MARGINS)).where(draw < F.col("rate"))
-            .select("doc_id", "text_key", *MARGINS, "n_tokens", "rate"))
-
-
-def sample_documents(docs: DataFrame, keep_share: float = KEEP_SHARE) -> DataFrame:
-    """``docs`` cut down to the rows that :func:`mix_documents` draws."""
-    return rows_of_texts(docs, mix_documents(docs, keep_share=keep_share))
+    rows = weighed(docs, topic)
+    rates = cell_rates(rows, targets, keep_share)
+    return drawn(rows.join(rates, list(MARGINS)), F.col("text_key"), seed).select(
+        "doc_id", "text_key", *MARGINS, "n_tokens", "rate")
+
+
+def sample_documents(docs: DataFrame, keep_share: float = KEEP_SHARE, seed: int = SEED) -> DataFrame:
+    """The rows of ``docs`` that :func:`mix_documents` draws, as often as it draws them."""
+    rates = cell_rates(weighed(docs), None, keep_share).withColumnsRenamed({m: f"_{m}" for m in MARGINS})
+    own = docs.withColumns({f"_own_{m}": c for m, c in margins_of(docs).items()})
+    same = [own[f"_own_{m}"] == rates[f"_{m}"] for m in MARGINS]
+    rated = own.join(rates, same).select(*[own[c] for c in docs.columns], rates["rate"].alias("_rate"))
+    return drawn(rated, F.xxhash64("text"), seed, "_rate").select(*docs.columns)

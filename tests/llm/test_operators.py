@@ -130,6 +130,19 @@ def test_raked_weights_match_targets(spark):
         assert all(abs(r[1] - 0.5) < 2e-3 for r in raked.groupBy(m).agg(F.sum("weight")).collect())
 
 
+def test_the_sample_has_the_target_shares(spark):
+    # Made-up documents: 900 tokens of source s, 100 of t.
+    docs = spark.createDataFrame([(k, "w " * 10, "en", "s" if k < 90 else "t") for k in range(100)],
+                                 "doc_id long, text string, lang string, source string")
+    even = spark.createDataFrame([("s", 0.5), ("t", 0.5)], "source string, target double")
+    drawn = mixing.mix_documents(docs, targets={"source": even})
+    tokens = dict(drawn.groupBy("source").agg(F.sum("n_tokens")).collect())
+    assert abs(tokens["t"] / sum(tokens.values()) - 0.5) < 0.07 and abs(sum(tokens.values()) - 700) < 100
+    # The same draw gives the documents themselves, repeats included.
+    ids = lambda df: sorted(r.doc_id for r in df.select("doc_id").collect())
+    assert ids(mixing.sample_documents(docs)) == ids(mixing.mix_documents(docs))
+
+
 def test_main_text_of_a_page():
     page = """<body class="has-menu"><nav><a>Menu</a></nav><div class="ad">Buy</div><main><h1>T&amp;T</h1>
       <p>First <b>bold<br>text<p>Second &lt;b&gt;<script>x="</p>"</script></main><footer>F</footer>"""
