@@ -72,10 +72,10 @@ def mixed_documents(spark: SparkSession, tables: str) -> DataFrame:
 def document_secrets(spark: SparkSession, tables: str) -> DataFrame:
     """Credentials in every document, and how many look live or are copied examples.
 
-    A source stands for an owner and each of its languages for a repository.
+    A source stands for an owner and each of its documents for a repository.
     """
     found = secret_scan.scan_secrets(corpus_table(spark, tables, "documents"),
-                                 repository=F.concat_ws("/", "source", "lang"), owner=F.col("source"))
+                                 repository=F.col("doc_id"), owner=F.col("source"))
 
     def count(test: Callable[[Column], Column]) -> Column:
         return F.size(F.filter("spans", test)).cast("long")

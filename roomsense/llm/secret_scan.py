@@ -2,9 +2,9 @@
 
 Candidates are matched by pattern.  Across the whole corpus, each candidate
 value is then counted by the distinct repositories and owners that hold it: a
-value seen with many owners is a widely copied example, one that only a single
-owner holds looks like a live credential.  Long mixed strings without a telling
-name around them are reported only if they are owner-specific in this way.
+value seen in many repositories or with many owners is a widely copied example,
+one that few hold looks like a live credential, even if it was copied once or
+twice.  Both are reported, with their mark.
 """
 
 from __future__ import annotations
@@ -24,7 +24,8 @@ PATTERNS = [
     ("opaque", "(?<![A-Za-z0-9_-])(?=[a-z0-9_-]*[A-Z])(?=[A-Z0-9_-]*[a-z])(?=[A-Za-z_-]*[0-9])[A-Za-z0-9_-]{24,}", 0, 24),
 ]
 BASE_KINDS = ("assign", "access", "hex")
-MAX_OWNERS = 1
+# A value in more repositories, or with more owners, is a widely copied example.
+MAX_REPOSITORIES, MAX_OWNERS = 10, 5
 
 
 def candidates(docs: DataFrame) -> DataFrame:
@@ -59,20 +60,22 @@ def ownership(found: DataFrame) -> DataFrame:
             .groupBy("value").agg(F.sum("n").alias("n_repositories"), F.count(F.lit(1)).alias("n_owners")))
 
 
-def scan_secrets(docs: DataFrame, repository: Column, owner: Column, max_owners: int = MAX_OWNERS) -> DataFrame:
+def scan_secrets(docs: DataFrame, repository: Column, owner: Column, max_repositories: int = MAX_REPOSITORIES,
+                 max_owners: int = MAX_OWNERS) -> DataFrame:
     """``(doc_id, text_key, spans)`` of every document.
 
     ``spans`` is an array of (start, rank, kind, end, live), sorted; ``live``
-    marks values held by at most ``max_owners`` owners.  Null repositories and
-    owners count as one each.  Rows equal in ``doc_id`` and text are scanned
+    marks values held by at most ``max_repositories`` repositories and
+    ``max_owners`` owners.  Null repositories and owners count as one each.  Rows equal in ``doc_id`` and text are scanned
     once; null and empty texts have no spans.
     """
     keyed = docs.select("doc_id", F.xxhash64("text").alias("text_key"), F.coalesce("text", F.lit("")).alias("text"),
                         repository.alias("repository"), owner.alias("owner"))
     once = keyed.select("doc_id", "text_key").distinct()
     found = stored(candidates(keyed), "candidates")
-    judged = found.join(ownership(found), "value").withColumn("live", F.col("n_owners") <= max_owners)
-    spans = (judged.where(F.col("kind").isin(*BASE_KINDS) | F.col("live")).groupBy("doc_id", "text_key")
+    judged = found.join(ownership(found), "value").withColumn(
+        "live", (F.col("n_repositories") <= max_repositories) & (F.col("n_owners") <= max_owners))
+    spans = (judged.groupBy("doc_id", "text_key")
              .agg(F.sort_array(F.collect_set(F.struct("start", "rank", "kind", "end", "live"))).alias("spans")))
     return join_texts(once, spans).select(
         "doc_id", "text_key", F.coalesce("spans", F.array().cast(spans.schema["spans"].dataType)).alias("spans"))

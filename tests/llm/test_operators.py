@@ -120,6 +120,17 @@ def test_secret_spans_count_code_points(docs):
     assert rows[5].spans == [] and rows[6].spans == []
 
 
+def test_widely_copied_secrets_are_examples(spark):
+    # Made-up strings in the form of credentials: one in 20 documents of one source, one copied to a second source.
+    example, live = "Ab1" + "xY2-" * 6, "Cd3" + "zW4_" * 6
+    docs = spark.createDataFrame([(k, f"see {example} here", "a") for k in range(20)]
+                                 + [(20, f"my {live}", "a"), (21, f"my {live}", "b")],
+                                 "doc_id long, text string, source string")
+    rows = by_id(secret_scan.scan_secrets(docs, F.col("doc_id"), F.col("source")))
+    assert [[(s.kind, s.live) for s in rows[k].spans] for k in (0, 20, 21)] == [
+        [("opaque", False)], [("opaque", True)], [("opaque", True)]]
+
+
 def test_raked_weights_match_targets(spark):
     cells = spark.createDataFrame([(a, b, "x", n) for a, b, n in (("s", "en", 90), ("s", "de", 10), ("t", "en", 50),
                                                                  ("t", "de", 70))],
