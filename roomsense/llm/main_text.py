@@ -1,11 +1,12 @@
 """Extracting a web page's main text by composite text density.
 
 A page is parsed into a tree of its block elements.  Every element's density is
-its text outside links, in characters per block tag.  The element whose
-children's densities have the largest sum holds the main text; if it lies in an
-``article`` or ``main`` element that is at least as dense as the thinnest
-element on the way to the body, that element is taken whole.  Menus, adverts, forms and
-the like are recognised by tag, role or class and left out before.
+its text outside links, in characters per block tag.  The thinnest element on the
+way from the body to the one whose children's densities have the largest sum sets
+a threshold, and all parts of the page that reach it are kept.  If the way leads
+through an ``article`` or ``main`` element, only such elements are kept, whole.
+Menus, adverts, forms and the like are recognised by tag, role or class and left
+out before.
 """
 
 from __future__ import annotations
@@ -24,6 +25,9 @@ from roomsense.llm.common import with_outputs
 BLOCKS = frozenset("""address article aside blockquote body caption center dd details dialog dir div dl dt fieldset
 figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr li main menu nav ol p pre section summary table tbody
 td tfoot th thead tr ul""".split())
+ARTICLES = frozenset(["article", "main"])
+# Blocks of running text: short ones beside the main text belong to it.
+RUNNING = frozenset("blockquote dl figure h1 h2 h3 h4 h5 h6 ol p pre table ul".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 RAW = frozenset("script style textarea title noscript template iframe noframes xmp svg math select object".split())
 LEFT_OUT = frozenset("nav footer aside form button menu dialog input label".split())
@@ -55,7 +59,7 @@ def _is_left_out(tag: str, attributes: str, inside: Element) -> bool:
     if tag in LEFT_OUT:
         return True
     if tag == "header":  # an article's own header holds its title
-        while inside and inside.tag not in ("article", "main"):
+        while inside and inside.tag not in ARTICLES:
             inside = inside.parent
         return inside is None
     if not attributes or tag in ("html", "body", "article", "main"):
@@ -108,31 +112,71 @@ def parse(html: str) -> Element:
     return root
 
 
-def _main_element(root: Element) -> Element:
-    order, stack = [], [root]
-    while stack:
-        element = stack.pop()
-        order.append(element)
-        stack += [x for x in element.parts if isinstance(x, Element) and not x.left_out]
-    chars, linked, tags, sums = {}, {}, {}, {}
-    density = {}
+def _inner(element: Element) -> list[Element]:
+    return [x for x in element.parts if isinstance(x, Element) and not x.left_out]
+
+
+def _length(element: Element) -> int:
+    """The characters that stand in the element itself."""
+    return sum(len(x.strip()) for x in element.parts if isinstance(x, str))
+
+
+def _with_parents(element: Element) -> list[Element]:
+    path = [element]
+    while path[-1].parent:
+        path.append(path[-1].parent)
+    return path
+
+
+def _main_elements(root: Element) -> list[Element]:
+    """The elements that hold the main text; thin parts inside them are marked as left out."""
+    order = [root]
+    for element in order:
+        order += _inner(element)
+    chars, linked, tags, sums, density, densest = {}, {}, {}, {}, {}, {}
     for element in reversed(order):
-        inner = [x for x in element.parts if isinstance(x, Element) and not x.left_out]
-        n = sum(len(x.strip()) for x in element.parts if isinstance(x, str)) + sum(chars[x] for x in inner)
+        inner = _inner(element)
+        n = _length(element) + sum(chars[x] for x in inner)
         chars[element], tags[element] = n, (element.tag in BLOCKS) + sum(tags[x] for x in inner)
         linked[element] = n if element.tag == "a" else sum(linked[x] for x in inner)
         density[element] = (n - linked[element]) / max(1, tags[element])
         # Inline elements pass their blocks' densities on.
         sums[element] = sum(density[x] if x.tag in BLOCKS else sums[x] for x in inner)
-    best = max(order, key=lambda x: (x.tag in BLOCKS) * sums[x])
+        # The block with the largest sum in this element, itself included.
+        blocks = [densest[x] for x in inner if densest[x]]
+        densest[element] = max([element, *blocks] if element.tag in BLOCKS else blocks, key=sums.get, default=None)
+    best = densest[root]
     if not sums[best]:
-        return root
-    path = [best]
-    while path[-1].parent:
-        path.append(path[-1].parent)
+        return [root]
+    path = _with_parents(best)
     least = min(density[x] for x in path)
-    whole = [x for x in path if x.tag in ("article", "main") and density[x] >= least]
-    return whole[-1] if whole else best
+    if not ARTICLES.isdisjoint(x.tag for x in path):
+        found, stack = [], [root]
+        while stack:
+            element = stack.pop()
+            if element.tag in ARTICLES and density[element] >= least:
+                found.append(element)
+            else:
+                stack += reversed(_inner(element))
+        return found
+
+    whole = {densest[x] for x in order if x.tag in BLOCKS and density[x] >= least and chars[x] > linked[x]}
+    holding = {x for element in whole for x in _with_parents(element)}
+    stack = [root]
+    while stack:
+        element = stack.pop()
+        if element in whole:
+            continue
+        inner = _inner(element)
+        stack += [x for x in inner if x in holding]
+        others = [x for x in inner if x not in holding]
+        loose = [x for x in others if x.tag not in BLOCKS]
+        mostly_links = 2 * sum(linked[x] for x in loose) > _length(element) + sum(chars[x] for x in loose)
+        for x in others:
+            x.left_out = mostly_links if x.tag not in BLOCKS else x.tag not in RUNNING or 2 * linked[x] > chars[x]
+        if mostly_links:
+            element.parts = [x for x in element.parts if isinstance(x, Element)]
+    return [root]
 
 
 def main_text(html: str | None) -> str:
@@ -144,7 +188,8 @@ def main_text(html: str | None) -> str:
             blocks.append(line)
         text.clear()
 
-    stack: list = [_main_element(parse(html or ""))]
+    root = parse(html or "")
+    stack: list = _main_elements(root)[::-1]
     while stack:
         part = stack.pop()
         if part is None:

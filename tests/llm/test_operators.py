@@ -160,6 +160,18 @@ def test_main_text_of_a_page():
     assert main_text.main_text(page) == "T&T\nFirst bold text\nSecond <b>" and main_text.main_text(None) == ""
 
 
+def test_main_text_without_an_article_element():
+    long = [f"Paragraph {k} " + "of running text that goes on for quite a while " * 3 for k in range(6)]
+    lines = [" ".join(x.split()) for x in long]
+    tags = [f"<p>{x}</p>" for x in long]
+    menu = "<div><a href=x>Home</a> <a href=y>About</a></div>"
+    items = [f"Item number {k} of a rather long list of things" for k in range(30)]
+    page = f"<body>{menu}<div><h2>Title</h2>{''.join(tags[:3])}<ul>{''.join(f'<li>{x}</li>' for x in items)}</ul></div>"
+    assert main_text.main_text(page).split("\n") == ["Title", *lines[:3], *items]
+    page = f"<body>{menu}<div>{''.join(tags[:4])}</div><div><h2>Part two</h2>{''.join(tags[4:])}<p>Short.</p></div>"
+    assert main_text.main_text(page).split("\n") == [*lines[:4], "Part two", *lines[4:], "Short."]
+
+
 def test_every_symbol_is_scored_once():
     rng = np.random.default_rng(3)
     weights, bigram = attention_model.initial(8), np.log(np.full((8, 8), 0.125, np.float32))
