@@ -6,7 +6,7 @@ way from the body to the one whose children's densities have the largest sum set
 a threshold, and all parts of the page that reach it are kept.  If the way leads
 through an ``article`` or ``main`` element, only such elements are kept, whole.
 Menus, adverts, forms and the like are recognised by tag, role or class and left
-out before.
+out before, unless they wrap the page's article or most of its text.
 """
 
 from __future__ import annotations
@@ -128,6 +128,24 @@ def _with_parents(element: Element) -> list[Element]:
     return path
 
 
+def _keep_wrappers(root: Element) -> None:
+    """Take back what was left out but wraps the largest article or, on pages without one, most of the text."""
+    order = [root]
+    for element in order:
+        order += [x for x in element.parts if isinstance(x, Element)]
+    if not any(x.left_out for x in order):
+        return
+    plain: dict[Element, int] = {}
+    for element in reversed(order):
+        plain[element] = 0 if element.tag == "a" else _length(element) + sum(
+            plain[x] for x in element.parts if isinstance(x, Element))
+    article = max((x for x in order if x.tag in ARTICLES), key=plain.get, default=None)
+    wrappers = _with_parents(article) if article and plain[article] else [
+        x for x in order if 2 * plain[x] > plain[root]]
+    for element in wrappers:
+        element.left_out = False
+
+
 def _main_elements(root: Element) -> list[Element]:
     """The elements that hold the main text; thin parts inside them are marked as left out."""
     order = [root]
@@ -189,6 +207,7 @@ def main_text(html: str | None) -> str:
         text.clear()
 
     root = parse(html or "")
+    _keep_wrappers(root)
     stack: list = _main_elements(root)[::-1]
     while stack:
         part = stack.pop()

@@ -172,6 +172,14 @@ def test_main_text_without_an_article_element():
     assert main_text.main_text(page).split("\n") == [*lines[:4], "Part two", *lines[4:], "Short."]
 
 
+@pytest.mark.parametrize("wrapper", ["form", 'div class="layout has-sidebar"'])
+@pytest.mark.parametrize("holder", ["article", "div"])
+def test_wrappers_of_the_main_text_are_not_left_out(wrapper, holder):
+    page = (f"<body><nav><a>Menu</a></nav><{wrapper}><{holder}><p>First paragraph.</p><p>Second one.</p></{holder}>"
+            f"<div class=sidebar>Other</div></{wrapper.split()[0]}><footer>F</footer>")
+    assert main_text.main_text(page) == "First paragraph.\nSecond one."
+
+
 def test_every_symbol_is_scored_once():
     rng = np.random.default_rng(3)
     weights, bigram = attention_model.initial(8), np.log(np.full((8, 8), 0.125, np.float32))
