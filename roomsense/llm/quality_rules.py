@@ -1,9 +1,11 @@
 """Quality rules: text statistics and a likelihood ratio against trusted text.
 
-Words are hashed into a fixed number of buckets.  Two multinomials over the
-buckets, one of trusted documents and one of the whole corpus, give every word
-a log-likelihood ratio.  A document's score is the mean over its words, so
-length does not matter, and a fixed threshold decides.
+Words and pairs of neighbouring words are hashed into a fixed number of buckets.
+A bucket's share of the corpus tells how often trusted documents should hold it.
+Where they hold it less often than chance explains, its log ratio of trusted to
+corpus frequency counts against a document; everything else weighs 0, so that
+missing evidence never does.  A document's score is the mean over its words and
+pairs, so length does not matter, and a fixed threshold decides.
 """
 
 from __future__ import annotations
@@ -16,9 +18,10 @@ from roomsense.llm.common import rows_of_texts, shingle_hashes, split_words
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 REPEAT_WINDOW = 3
-BUCKETS = 1 << 16
-SMOOTHING = 1.0
-MIN_SCORE = -0.3
+BUCKETS = 1 << 18
+# So many standard deviations below the expected count are left to chance.
+CHANCE = 2.0
+MIN_SCORE = -0.002
 
 
 def without(text: Column, characters: str) -> Column:
@@ -52,26 +55,32 @@ def covered_by_repeats(hashes: Column, size: int = REPEAT_WINDOW) -> Column:
     return F.when(F.size(F.array_distinct(hashes)) == n, F.lit(0).cast("long")).otherwise(total["n"])
 
 
-def bucket_of(word: Column, buckets: int) -> Column:
-    return F.pmod(F.xxhash64(word), F.lit(buckets)).cast("int")
+def buckets_of(words: Column, buckets: int) -> Column:
+    """The buckets of all words and of all pairs of neighbours."""
+    bucket = lambda *w: F.pmod(F.xxhash64(*w), F.lit(buckets)).cast("int")
+    n_pairs = F.greatest(F.size(words) - 1, F.lit(0))
+    return F.concat(F.transform(words, lambda a: bucket(a)),
+                    F.zip_with(F.slice(words, 1, n_pairs), F.slice(words, 2, n_pairs), lambda a, b: bucket(a, b)))
 
 
 def bucket_weights(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS) -> DataFrame:
-    """``(bucket, weight)``: each bucket's log ratio of trusted to corpus frequency.
+    """``(bucket, weight)`` of the buckets that trusted documents avoid; weights are negative.
 
     ``trusted`` names the trusted documents by ``doc_id``; all words of all
-    documents are counted.  There are at most ``buckets`` rows.
+    documents are counted, once a document, as one that repeats a word is no
+    evidence about others.  There are at most ``buckets`` rows.
     """
     # Both sides grow with the corpus, so this is a merge join at every size.
     marked = docs.select("doc_id", "text").join(
         trusted.select("doc_id").distinct().withColumn("is_trusted", F.lit(1)).hint("merge"), "doc_id", "left")
-    counts = (marked.select("is_trusted", F.explode(split_words(F.col("text"))).alias("word"))
-              .groupBy(bucket_of(F.col("word"), buckets).alias("bucket"))
-              .agg(F.count(F.lit(1)).alias("n"), F.count("is_trusted").alias("t")))
+    counts = (marked.select("is_trusted", split_words(F.col("text")).alias("words"))
+              .select("is_trusted", F.explode(F.array_distinct(buckets_of(F.col("words"), buckets))).alias("bucket"))
+              .groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.count("is_trusted").alias("t")))
     totals = counts.agg(F.sum("n").alias("all_n"), F.sum("t").alias("all_t"))
-    share = lambda n, total: (F.col(n) + SMOOTHING) / (F.col(total) + SMOOTHING * buckets)
-    return counts.join(F.broadcast(totals)).select(
-        "bucket", F.log(share("t", "all_t") / share("n", "all_n")).alias("weight"))
+    expected = F.col("n") * F.col("all_t") / F.col("all_n")
+    return (counts.join(F.broadcast(totals)).where("all_t > 0")
+            .select("bucket", F.log((F.col("t") + CHANCE * F.sqrt(expected + 1)) / expected).alias("weight"))
+            .where("weight < 0"))
 
 
 def judge_documents(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS,
@@ -94,18 +103,18 @@ def judge_documents(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS,
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         shingle_hashes(F.col("words"), REPEAT_WINDOW).alias("windows"))
     stats = ["word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    staged = staged.select("doc_id", "text_key", "words", *stats[:3],
-                           covered_by_repeats(F.col("windows")).alias(stats[3]))
+    staged = staged.select("doc_id", "text_key", F.size("words").cast("long").alias("n_words"), *stats[:3],
+                           covered_by_repeats(F.col("windows")).alias(stats[3]),
+                           buckets_of(F.col("words"), buckets).alias("buckets"))
     weights = bucket_weights(docs, trusted, buckets)
-    scored = (staged.select("doc_id", "text_key", *stats, F.explode_outer("words").alias("word"))
-              .withColumn("bucket", bucket_of(F.col("word"), buckets))
+    weight = F.when(F.col("bucket").isNotNull(), F.coalesce("weight", F.lit(0.0)))
+    scored = (staged.select("doc_id", "text_key", "n_words", *stats, F.explode_outer("buckets").alias("bucket"))
               .join(F.broadcast(weights), "bucket", "left")
               .groupBy("doc_id", "text_key").agg(
-                  F.count("word").alias("n"), F.sum("weight").alias("sum"), *[F.max(c).alias(c) for c in stats]))
-    n_words = F.col("n")
+                  F.avg(weight).alias("score"), *[F.max(c).alias(c) for c in ["n_words", *stats]]))
+    n_words = F.col("n_words")
     failed = (n_words < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * n_words)
-    return scored.select("doc_id", "text_key", n_words.alias("n_words"), *stats, failed.alias("base_failed"),
-                         (F.col("sum") / n_words).alias("score")).withColumn(
+    return scored.select("doc_id", "text_key", "n_words", *stats, failed.alias("base_failed"), "score").withColumn(
         "kept", ~F.col("base_failed") & F.coalesce(F.col("score") >= min_score, F.lit(True)))
 
 

@@ -114,6 +114,16 @@ def test_quality_counts_and_verdicts(docs, spark):
     assert rows[5].n_words == 0 and not rows[5].kept and rows[2].n_dup_lines == 0
 
 
+def test_quality_sees_a_few_bad_words_and_the_order_of_words(spark):
+    # Made-up documents: trusted ones, the same with 2 % of a word that they never hold, and shuffled ones.
+    words = [f"w{k}" for k in range(100)]
+    bad, mixed = ["slur", *words[1:50], "slur", *words[51:]], words[::3] + words[1::3] + words[2::3]
+    docs = spark.createDataFrame([(k, " ".join((words, words, bad, mixed)[k % 4])) for k in range(400)],
+                                 "doc_id long, text string")
+    rows = by_id(quality_rules.judge_documents(docs, docs.where("doc_id % 4 = 0").select("doc_id")))
+    assert [rows[k].kept for k in range(4)] == [True, True, False, False]
+
+
 def test_secret_spans_count_code_points(docs):
     rows = by_id(secret_scan.scan_secrets(docs, F.col("source"), F.col("source")))
     assert [(s.kind, s.start, s.end) for s in rows[4].spans] == [("assign", 2, 33), ("hex", 11, 33)]
