@@ -114,6 +114,14 @@ def test_quality_counts_and_verdicts(docs, spark):
     assert rows[5].n_words == 0 and not rows[5].kept and rows[2].n_dup_lines == 0
 
 
+def test_quality_without_trusted_documents_is_left_to_the_base_rules(spark):
+    # Made-up documents of different common words.
+    text = lambda k: " ".join(f"w{(k * i) % 97}" for i in range(1, 90))
+    docs = spark.createDataFrame([(k, text(k)) for k in range(1, 60)], "doc_id long, text string")
+    for trusted in (docs.limit(0), docs.where("doc_id = 1")):
+        assert all(r.kept for r in quality_rules.judge_documents(docs, trusted.select("doc_id")).collect())
+
+
 def test_quality_sees_a_few_bad_words_and_the_order_of_words(spark):
     # Made-up documents: trusted ones, the same with 2 % of a word that they never hold, and shuffled ones.
     words = [f"w{k}" for k in range(100)]
