@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roomsense.llm.common import rows_of_texts, shingle_hashes, split_words
+from roomsense.llm.common import rows_of_texts, shingle_hashes, split_words, stored
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
@@ -76,6 +76,7 @@ def bucket_weights(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS)
     counts = (marked.select("is_trusted", split_words(F.col("text")).alias("words"))
               .select("is_trusted", F.explode(F.array_distinct(buckets_of(F.col("words"), buckets))).alias("bucket"))
               .groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.count("is_trusted").alias("t")))
+    counts = stored(counts, "buckets")
     totals = counts.agg(F.sum("n").alias("all_n"), F.sum("t").alias("all_t"))
     expected = F.col("n") * F.col("all_t") / F.col("all_n")
     return (counts.join(F.broadcast(totals)).where("all_t > 0")
