@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomsense.llm import (decontamination, language_model, line_dedup, main_text, mixing, near_duplicates,
-                           quality_rules, secret_scan, sharding, web_archive)
+                           passage_dedup, quality_rules, secret_scan, sharding, web_archive)
 from roomsense.llm.common import corpus_table
 
 
@@ -39,6 +39,13 @@ def documents_without_repeated_lines(spark: SparkSession, tables: str) -> DataFr
         "doc_id", "n_lines", "n_dropped", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
 
 
+def documents_without_repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
+    """Bytes removed from every document as parts of repeated passages, and a digest of the rest."""
+    docs = corpus_table(spark, tables, "documents").select("doc_id", "text")
+    return passage_dedup.remove_repeated_passages(docs).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def archived_web_pages(spark: SparkSession, tables: str) -> DataFrame:
     """All pages written to web archives and read back, with digests and revisits."""
     pages = corpus_table(spark, tables, "pages")
