@@ -139,6 +139,6 @@ def test_long_texts_are_read_in_blocks(spark, monkeypatch):
     text = "".join(random.Random(3).choice("abcdefgh") for _ in range(1000))
     runs = []
     for at, data in passage_dedup._blocks(text, 40):
-        first, last, _, _ = passage_dedup._runs(data, 40, 8)
-        runs += [(a + at, b + at) for a, b in zip(first.tolist(), last.tolist())]
+        first, shape, _, _ = passage_dedup._runs(data, 40, 8)
+        runs += [(a + at, a + at + b // 40) for a, b in zip(first.tolist(), shape.tolist())]
     assert [p for a, b in runs for p in range(a, b + 1)] == list(range(961))
