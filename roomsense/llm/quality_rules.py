@@ -1,11 +1,12 @@
-"""Quality rules: text statistics and a likelihood ratio against trusted text.
+"""Quality rules: text statistics and a likelihood ratio of trusted text to the corpus.
 
 Words and pairs of neighbouring words are hashed into a fixed number of buckets.
-A bucket's share of the corpus tells how often trusted documents should hold it.
-Where they hold it less often than chance explains, its log ratio of trusted to
-corpus frequency counts against a document; everything else weighs 0, so that
-missing evidence never does.  A document's score is the mean over its words and
-pairs, so length does not matter, and a fixed threshold decides.
+A document's score is the mean log ratio of its buckets' frequencies in trusted
+documents and in the whole corpus, so its length does not matter.  Documents are
+judged by the scores that trusted documents reach themselves.  A text is never
+scored with counts that it was part of: trusted texts are dealt into folds, copies
+together, and a fold's texts are scored with the counts of the others.  Thus a
+verdict doesn't depend on how large the corpus is or how often a text is repeated.
 """
 
 from __future__ import annotations
@@ -19,9 +20,15 @@ MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 REPEAT_WINDOW = 3
 BUCKETS = 1 << 18
-# So many standard deviations below the expected count are left to chance.
+FOLDS = 5
+# A bucket counts only if its trusted documents are more than so many standard deviations from what is expected.
 CHANCE = 2.0
-MIN_SCORE = -0.002
+# So many documents are added to both the trusted and the expected ones.
+PRIOR = 2.0
+# The share of the trusted frequencies in the mixture that is compared with the corpus; the rest bounds the ratio.
+MIXED = 0.999
+# Of trusted documents, so large a share scores below what is kept.
+REJECTED = 0.01
 
 
 def without(text: Column, characters: str) -> Column:
@@ -63,8 +70,12 @@ def buckets_of(words: Column, buckets: int) -> Column:
                     F.zip_with(F.slice(words, 1, n_pairs), F.slice(words, 2, n_pairs), lambda a, b: bucket(a, b)))
 
 
+def fold_of(text_key: Column) -> Column:
+    return F.pmod(text_key, F.lit(FOLDS)).cast("int")
+
+
 def bucket_weights(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS) -> DataFrame:
-    """``(bucket, weight)`` of the buckets that trusted documents avoid; weights are negative.
+    """``(bucket, weights)``: each bucket's log ratio of trusted to corpus frequency, for texts of every fold.
 
     ``trusted`` names the trusted documents by ``doc_id``; all words of all
     documents are counted, once a document, as one that repeats a word is no
@@ -72,25 +83,41 @@ def bucket_weights(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS)
     """
     # Both sides grow with the corpus, so this is a merge join at every size.
     marked = docs.select("doc_id", "text").join(
-        trusted.select("doc_id").distinct().withColumn("is_trusted", F.lit(1)).hint("merge"), "doc_id", "left")
-    counts = (marked.select("is_trusted", split_words(F.col("text")).alias("words"))
-              .select("is_trusted", F.explode(F.array_distinct(buckets_of(F.col("words"), buckets))).alias("bucket"))
-              .groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.count("is_trusted").alias("t")))
+        trusted.select("doc_id").distinct().withColumn("is_trusted", F.lit(True)).hint("merge"), "doc_id", "left")
+    folds = [f"t{k}" for k in range(FOLDS)]
+    counts = (marked.select(F.when(F.col("is_trusted"), fold_of(F.xxhash64("text"))).alias("fold"),
+                            split_words(F.col("text")).alias("words"))
+              .select("fold", F.explode(F.array_distinct(buckets_of(F.col("words"), buckets))).alias("bucket"))
+              .groupBy("bucket").agg(F.count(F.lit(1)).alias("n"),
+                                     *[F.count_if(F.col("fold") == k).alias(t) for k, t in enumerate(folds)]))
     counts = stored(counts, "buckets")
-    totals = counts.agg(F.sum("n").alias("all_n"), F.sum("t").alias("all_t"))
-    expected = F.col("n") * F.col("all_t") / F.col("all_n")
-    return (counts.join(F.broadcast(totals)).where("all_t > 0")
-            .select("bucket", F.log((F.col("t") + CHANCE * F.sqrt(expected + 1)) / expected).alias("weight"))
-            .where("weight < 0"))
+    totals = counts.agg(F.sum("n").alias("all_n"), *[F.sum(t).alias(f"all_{t}") for t in folds])
+
+    def weight(own: str) -> Column:
+        others = [t for t in folds if t != own]
+        found = sum((F.col(t) for t in others), F.lit(0.0))
+        expected = F.col("n") * sum((F.col(f"all_{t}") for t in others), F.lit(0.0)) / F.col("all_n")
+        ratio = F.log(MIXED * (found + PRIOR) / (expected + PRIOR) + 1 - MIXED)
+        return F.when(F.abs(found - expected) > CHANCE * F.sqrt(expected + 1), ratio).otherwise(0.0)
+    return counts.join(F.broadcast(totals)).select("bucket", F.array(*[weight(t) for t in folds]).alias("weights"))
+
+
+def lowest_trusted_score(judged: DataFrame, trusted: DataFrame) -> DataFrame:
+    """One row with the score (``least``) below which trusted documents hardly fall.
+
+    Null if there are too few trusted documents to tell.
+    """
+    own = judged.where("not base_failed").join(trusted.select("doc_id").distinct(), "doc_id", "left_semi")
+    # Rounded scores take few values, so the exact percentile needs little memory.
+    return own.agg(F.when(F.count("score") * REJECTED >= 1, F.percentile(F.round("score", 4), REJECTED)).alias("least"))
 
 
-def judge_documents(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS,
-                    min_score: float = MIN_SCORE) -> DataFrame:
+def judge_documents(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS) -> DataFrame:
     """Statistics, score and verdict (``kept``) of every document.
 
     Rows equal in ``doc_id`` and text are judged once; ``text_key`` tells texts
     of one id apart.  A text without words has no score and fails the base
-    rules.  If no document is trusted, only the base rules decide.
+    rules.  If only a few documents are trusted, the base rules alone decide.
     """
     text = F.coalesce("text", F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda x: x.rlike("[^\\x20\\x09-\\x0D]"))
@@ -108,15 +135,17 @@ def judge_documents(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS,
                            covered_by_repeats(F.col("windows")).alias(stats[3]),
                            buckets_of(F.col("words"), buckets).alias("buckets"))
     weights = bucket_weights(docs, trusted, buckets)
-    weight = F.when(F.col("bucket").isNotNull(), F.coalesce("weight", F.lit(0.0)))
     scored = (staged.select("doc_id", "text_key", "n_words", *stats, F.explode_outer("buckets").alias("bucket"))
               .join(F.broadcast(weights), "bucket", "left")
               .groupBy("doc_id", "text_key").agg(
-                  F.avg(weight).alias("score"), *[F.max(c).alias(c) for c in ["n_words", *stats]]))
+                  F.avg(F.get("weights", fold_of(F.col("text_key")))).alias("score"),
+                  *[F.max(c).alias(c) for c in ["n_words", *stats]]))
     n_words = F.col("n_words")
     failed = (n_words < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * n_words)
-    return scored.select("doc_id", "text_key", "n_words", *stats, failed.alias("base_failed"), "score").withColumn(
-        "kept", ~F.col("base_failed") & F.coalesce(F.col("score") >= min_score, F.lit(True)))
+    judged = stored(scored.select("doc_id", "text_key", "n_words", *stats, failed.alias("base_failed"), "score"), "scores")
+    good = F.round("score", 4) >= F.col("least")
+    return judged.join(F.broadcast(lowest_trusted_score(judged, trusted))).select(
+        *judged.columns, (~F.col("base_failed") & F.coalesce(good, F.lit(True))).alias("kept"))
 
 
 def trusted_documents(labels: DataFrame) -> DataFrame:

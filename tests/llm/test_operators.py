@@ -124,12 +124,32 @@ def test_quality_without_trusted_documents_is_left_to_the_base_rules(spark):
 
 def test_quality_sees_a_few_bad_words_and_the_order_of_words(spark):
     # Made-up documents: trusted ones, the same with 2 % of a word that they never hold, and shuffled ones.
+    # Every document begins at another word, so none is a copy of a trusted one.
     words = [f"w{k}" for k in range(100)]
     bad, mixed = ["slur", *words[1:50], "slur", *words[51:]], words[::3] + words[1::3] + words[2::3]
-    docs = spark.createDataFrame([(k, " ".join((words, words, bad, mixed)[k % 4])) for k in range(400)],
+    kinds = [words, words, bad, mixed]
+    docs = spark.createDataFrame([(k, " ".join(kinds[k % 4][k // 4:] + kinds[k % 4][:k // 4])) for k in range(400)],
                                  "doc_id long, text string")
     rows = by_id(quality_rules.judge_documents(docs, docs.where("doc_id % 4 = 0").select("doc_id")))
-    assert [rows[k].kept for k in range(4)] == [True, True, False, False]
+    kept = [sum(rows[k].kept for k in range(kind, 400, 4)) for kind in range(4)]
+    assert kept[0] >= 98 and kept[1] >= 98 and kept[2:] == [0, 0]
+
+
+def test_quality_verdicts_do_not_depend_on_the_number_of_copies(spark):
+    # Made-up documents over one vocabulary; those of one in ten hold many words that trusted ones never do.
+    rng = np.random.default_rng(5)
+    texts = [" ".join(f"{'odd' if k % 10 == 0 and at % 3 == 0 else 'w'}{w}" for at, w in enumerate(rng.integers(0, 60, 120)))
+             for k in range(500)]
+    shares = []
+    for copies in (1, 12):
+        docs = spark.createDataFrame([(k * 100 + c, text) for k, text in enumerate(texts) for c in range(copies)],
+                                     "doc_id long, text string")
+        trusted = docs.where("floor(doc_id / 100) % 10 in (1, 2, 3, 4)").select("doc_id")
+        rows = quality_rules.judge_documents(docs, trusted).collect()
+        for odd in (False, True):
+            kept = [r.kept for r in rows if (r.doc_id // 100 % 10 == 0) == odd]
+            shares.append(sum(kept) / len(kept))
+    assert min(shares[::2]) > 0.95 and shares[1::2] == [0, 0]
 
 
 def test_secret_spans_count_code_points(docs):
