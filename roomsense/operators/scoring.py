@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -82,3 +82,38 @@ def predict(rows: DataFrame, models: DataFrame, scopes: tuple[str, ...] = ("room
     scored = packs.select("_row", *[_outputs(f"_of_{scope}", zero_input).alias(OUTPUTS[scope]) for scope in scopes])
     return scored.select(F.inline(F.arrays_zip("_row", *[OUTPUTS[scope] for scope in scopes]))).select(
         "_row.*", *[OUTPUTS[scope] for scope in scopes])
+
+
+def predict_as_of(rows: DataFrame, models: DataFrame) -> DataFrame:
+    """``rows`` with the estimates of the models that were in force at each row's time.
+
+    A model is in force from its ``trained_at`` until the next one of its scope
+    and room; of several trained at one time the largest ``model_id`` counts.
+    Rows older than every model get NULL.
+    """
+    versions = models.groupBy("scope", "room_id", "trained_at").agg(F.max_by(F.struct(*NETWORK), "model_id").alias("network"))
+    until = F.lead("trained_at").over(Window.partitionBy("scope", "room_id").orderBy("trained_at"))
+    versions = versions.withColumn("until", until)
+    # A day's pack is scored once by every version that was in force on that day.
+    packs = rows.groupBy(F.col("room_id").alias("_room"), F.to_date("datetime").alias("_day")).agg(
+        F.collect_list(F.struct(*rows.columns)).alias("_row"), F.min("datetime").alias("_first"), F.max("datetime").alias("_last"))
+
+    def estimates(scope: str) -> DataFrame:
+        own = versions.where(F.col("scope") == scope).select(
+            F.col("room_id").alias("_of"), "trained_at", "until", F.col("network").alias("_network"))
+        in_force = (F.col("trained_at") <= F.col("_last")) & (F.col("until").isNull() | (F.col("until") > F.col("_first")))
+        if scope == "room":
+            in_force = in_force & (F.col("_of") == F.col("_room"))
+        met = packs.join(own, in_force)
+        at = lambda r: (r["datetime"] >= F.col("trained_at")) & (F.col("until").isNull() | (r["datetime"] < F.col("until")))
+        met = met.withColumn("_row", F.filter("_row", at)).where(F.size("_row") > 0)
+        inputs = F.transform("_row", lambda r: F.array(*[r[c].cast("double") for c in FEATURE_NAMES]))
+        scored = met.withColumn("_inputs", F.flatten(inputs)).select(
+            "_row", _network_outputs("_inputs", F.lit(False), *[F.col(f"_network.{c}") for c in NETWORK]).alias("_out"))
+        return scored.select(F.inline(F.arrays_zip("_row", "_out"))).select(
+            F.col("_row.room_id").alias("room_id"), F.col("_row.measurement_id").alias("measurement_id"),
+            F.col("_out").alias(OUTPUTS[scope]))
+
+    for scope in OUTPUTS:
+        rows = rows.join(estimates(scope), ["room_id", "measurement_id"], "left")
+    return rows

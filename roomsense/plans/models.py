@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from roomsense.functions.hashing import is_test_row
+from roomsense.functions.hashing import hash_number, is_test_row
 from roomsense.operators import features as fe
 from roomsense.operators import readings as rd
 from roomsense.operators import scoring as sc
 from roomsense.operators import training as tr
+from roomsense.schemas import MODELS
+from roomsense.sources.store import path_exists, run_folder, stored_table
 from roomsense.sources.tables import Tables
 
+ROOM_FOLDS = 5
 MODEL_OUTPUT = ["scope", "room_id", "feature_names", "mean", "scale", "layer_sizes", "weights"]
 
 
@@ -25,62 +28,115 @@ def standard_scale(spark: SparkSession, tables: str) -> DataFrame:
     return tr.standard_scale(_split_rows(spark, tables))
 
 
-def _train(spark: SparkSession, tables: str, **kw):
-    return tr.train_models(spark, _split_rows(spark, tables), **kw)
+def _trained(spark: SparkSession, tables: str, scope: str, models_path: str | None, **options) -> DataFrame:
+    models, _ = tr.train_models(_split_rows(spark, tables), **options)
+    models = models.where(F.col("scope") == scope)
+    save_models(models, models_path or run_folder(spark, "models"))
+    return models.select(*MODEL_OUTPUT)
 
 
-def train_general_model(spark: SparkSession, tables: str, **kw) -> DataFrame:
-    """The general occupancy regressor trained on all rooms' training rows."""
-    models, _ = _train(spark, tables, **kw)
-    return models.where(F.col("scope") == "general").select(*MODEL_OUTPUT)
+def train_general_model(spark: SparkSession, tables: str, models_path: str | None = None, **options) -> DataFrame:
+    """The general occupancy regressor trained on all rooms' training rows, appended to ``models_path``."""
+    return _trained(spark, tables, "general", models_path, **options)
 
 
-def train_room_models(spark: SparkSession, tables: str, **kw) -> DataFrame:
-    """One occupancy regressor per room with training rows."""
-    models, _ = _train(spark, tables, **kw)
-    return models.where(F.col("scope") == "room").select(*MODEL_OUTPUT)
+def train_room_models(spark: SparkSession, tables: str, models_path: str | None = None, **options) -> DataFrame:
+    """One occupancy regressor per room with training rows, appended to ``models_path``."""
+    return _trained(spark, tables, "room", models_path, **options)
 
 
-def training_history(spark: SparkSession, tables: str, **kw) -> DataFrame:
-    """Training and test loss per epoch of the general and every room model."""
-    _, history = _train(spark, tables, **kw)
-    return history
+def training_history(spark: SparkSession, tables: str, **options) -> DataFrame:
+    """Training and test loss after every epoch of the general and every room model."""
+    return tr.train_models(_split_rows(spark, tables), history=True, **options)[1]
 
 
-def save_models(models: DataFrame, models_path: str) -> DataFrame:
+def save_models(models: DataFrame, models_path: str) -> None:
     """Append trained models, with scaler and a training time, to the models table.
 
     New ids continue after the largest stored id.
     """
     spark = models.sparkSession
-    try:
-        last = spark.read.parquet(models_path).agg(F.max("model_id")).first()[0] or 0
-    except Exception:
-        last = 0
-    from pyspark.sql import Window
-    w = Window.orderBy(F.col("scope"), F.col("room_id"))
-    out = models.select(
-        (F.lit(last) + F.row_number().over(w)).cast("long").alias("model_id"), "scope", "room_id",
-        F.current_timestamp().alias("trained_at"), "feature_names", "mean", "scale",
-        F.col("layer_sizes").cast("array<int>").alias("layer_sizes"), "weights")
-    out.write.mode("append").parquet(models_path)
-    return out
-
-
-def model_refresh(spark: SparkSession, tables: str, models_path: str | None = None,
-                  training_path: str | None = None, **kw) -> DataFrame:
-    """Retrain all models from current data, append them, and report their test error."""
-    split = _split_rows(spark, tables)
-    if training_path:
-        split.write.mode("overwrite").parquet(training_path)
-        split = spark.read.parquet(training_path)
-    models, _ = tr.train_models(spark, split, **kw)
-    models = models.checkpoint()
-    if models_path:
-        save_models(models.select(*MODEL_OUTPUT), models_path)
+    last = 0
+    if path_exists(spark, models_path):
+        last = spark.read.schema(MODELS).parquet(models_path).agg(F.max("model_id")).first()[0] or 0
+    # One row a room, without the weights, so numbering them is cheap in one task.
+    ids = models.select("scope", "room_id", (last + F.row_number().over(Window.orderBy("scope", "room_id"))).alias("model_id"))
+    own = models.join(ids, (models.scope == ids.scope) & models.room_id.eqNullSafe(ids.room_id))
+    own.select(ids.model_id.cast("long").alias("model_id"), models.scope, models.room_id,
+               F.current_timestamp().alias("trained_at"), "feature_names", "mean", "scale", "layer_sizes", "weights"
+               ).write.mode("append").parquet(models_path)
+
+
+def model_refresh(spark: SparkSession, tables: str, out: str | None = None, **options) -> DataFrame:
+    """Retrain all models from current data and report their test error.
+
+    Writes the training set to ``<out>/training_set`` and appends the models to
+    ``<out>/models``; without ``out`` both go to a fresh folder.
+    """
+    out = out or run_folder(spark, "model-refresh")
+    split = stored_table(_split_rows(spark, tables), f"{out}/training_set", mode="overwrite")
+    models, _ = tr.train_models(split, **options)
+    save_models(models, f"{out}/models")
     return models.select("scope", "room_id", "n_train", "n_test", "test_mse")
 
 
+def retrain_chosen_rooms(spark: SparkSession, tables: str, room_ids: list[int] | None = None,
+                         models_path: str | None = None, **options) -> DataFrame:
+    """Retrain and save the models of chosen rooms (default: the one with the smallest id).
+
+    All other models stay in force.  Unknown rooms and rooms without training rows
+    give nothing.
+    """
+    t = Tables(spark, tables)
+    if room_ids is None:
+        chosen = t.rooms.where(F.col("room_id") == t.rooms.agg(F.min("room_id")).scalar())
+    else:
+        chosen = t.rooms.where(F.col("room_id").isin(list(room_ids)))
+    rows = fe.training_set(t.measurements, chosen).withColumn("is_test", is_test_row()).withColumn("model_key", F.col("room_id"))
+    models = tr.fit_networks(rows, **options)[0].withColumnRenamed("model_key", "room_id")
+    save_models(models.withColumn("scope", F.lit("room")), models_path or run_folder(spark, "models"))
+    return models.select("room_id", "n_train", "n_test", *MODEL_OUTPUT[2:], "test_mse")
+
+
+def unseen_room_error(spark: SparkSession, tables: str, folds: int = ROOM_FOLDS, **options) -> DataFrame:
+    """How far off the general model is in rooms that it never saw.
+
+    Rooms are dealt into folds; each fold's network trains on all rooms of the
+    others, all folds in one job, and is measured on every room of its own.
+    """
+    t = Tables(spark, tables)
+    fold = hash_number("room_id", folds)
+    rows = stored_table(fe.training_set(t.measurements, t.rooms).withColumn("fold", fold), run_folder(spark, "all-rows"))
+    keyed = rows.select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(folds - 1).cast("long"))).alias("model_key")
+                        ).withColumn("is_test", F.col("fold") == F.col("model_key"))
+    models = tr.fit_networks(keyed, **options)[0]
+    labels = keyed.where("not is_test").groupBy("model_key").agg(F.avg("camera_value").alias("mean_label"))
+    rooms = rows.select("room_id", F.col("fold").cast("long").alias("model_key")).distinct().join(models, "model_key").join(
+        labels, "model_key")
+    own = rooms.select(F.lit(0).cast("long").alias("model_id"), F.lit("room").alias("scope"), "room_id",
+                       F.current_timestamp().alias("trained_at"), "feature_names", "mean", "scale", "layer_sizes", "weights")
+    scored = sc.predict(rows, own, scopes=("room",)).join(rooms.select("room_id", "mean_label"), "room_id")
+    errors = scored.groupBy("room_id").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.avg((F.col("camera_value") - F.col("predicted_occupancy_room_specific")) ** 2).alias("test_mse"),
+        F.avg((F.col("camera_value") - F.col("mean_label")) ** 2).alias("baseline_mse"))
+    return errors.join(rooms, "room_id").select(
+        "room_id", F.col("model_key").cast("int").alias("fold"), "n_train", F.col("n_rows").alias("n_test"), "mean", "scale",
+        "weights", errors.test_mse, "baseline_mse")
+
+
+def model_backtest(spark: SparkSession, tables: str) -> DataFrame:
+    """How far off each room's live estimates were, with the models in force at each reading."""
+    t = Tables(spark, tables)
+    rows = stored_table(fe.training_set(t.measurements, t.rooms), run_folder(spark, "all-rows"))
+    scored = sc.predict_as_of(rows, t.models)
+    error = lambda scope: (F.col("camera_value") - F.col(sc.OUTPUTS[scope])) ** 2
+    return scored.groupBy("room_id").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.count(sc.OUTPUTS["general"]).alias("n_general"),
+        F.avg(error("general")).alias("mse_general"), F.count(sc.OUTPUTS["room"]).alias("n_room"),
+        F.avg(error("room")).alias("mse_room"))
+
+
 def model_load(spark: SparkSession, tables: str) -> DataFrame:
     """The saved model in force per scope and room."""
     return sc.model_load(Tables(spark, tables).models)

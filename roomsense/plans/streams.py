@@ -15,7 +15,7 @@ from roomsense.operators import ingest as ig
 from roomsense.operators import scoring as sc
 from roomsense.schemas import FEATURE_NAMES, FRAMES, MESSAGES
 from roomsense.session import require_checkpoint_dir
-from roomsense.sources.store import new_run_folder
+from roomsense.sources.store import run_folder
 from roomsense.sources.tables import Tables, table_glob
 from roomsense.streaming import state as st
 
@@ -25,7 +25,7 @@ def _run(query) -> None:
 
 
 def _folder(spark: SparkSession, name: str) -> str:
-    return new_run_folder(require_checkpoint_dir(spark), name)
+    return run_folder(spark, name)
 
 
 def stream_latest_value(spark: SparkSession, tables: str) -> DataFrame:

@@ -8,17 +8,18 @@ replayed batch (after a lost executor or a restart) cannot create copies.
 
 from __future__ import annotations
 
-import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomsense.schemas import MEASUREMENTS
+from roomsense.session import require_checkpoint_dir
 
 STORE_COLUMNS = [f.name for f in MEASUREMENTS.fields]
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hp = jvm.org.apache.hadoop.fs.Path(path)
     fs = hp.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -26,7 +27,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def read_store(spark: SparkSession, path: str) -> DataFrame:
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         return spark.createDataFrame([], MEASUREMENTS)
     return spark.read.parquet(path).select(*STORE_COLUMNS)
 
@@ -34,7 +35,7 @@ def read_store(spark: SparkSession, path: str) -> DataFrame:
 def append_measurements(spark: SparkSession, rows: DataFrame, path: str) -> int:
     """Append rows whose measurement_id is not yet stored; returns nothing useful but the path."""
     rows = rows.dropDuplicates(["measurement_id"]).withColumn("date", F.to_date("datetime"))
-    if _exists(spark, path):
+    if path_exists(spark, path):
         dates = [r[0] for r in rows.select("date").distinct().collect()]
         stored = spark.read.parquet(path)
         if dates:
@@ -48,8 +49,12 @@ def append_rows(df: DataFrame, path: str) -> None:
     df.write.mode("append").parquet(path)
 
 
-def new_run_folder(base: str, name: str) -> str:
-    """A fresh folder under ``base`` for one run's outputs."""
-    import uuid
-    return os.path.join(base, f"{name}-{uuid.uuid4().hex[:12]}") if "://" not in base \
-        else f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+def run_folder(spark: SparkSession, name: str) -> str:
+    """A fresh folder for one run's outputs, below the shared checkpoint folder."""
+    return f"{require_checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
+def stored_table(df: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
+    """Write ``df`` to ``path`` and read it back, so later jobs do not compute it again."""
+    df.write.mode(mode).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

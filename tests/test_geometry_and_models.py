@@ -88,7 +88,7 @@ def test_training_fits_planted_signal(spark):
     rows["datetime"] = dt.datetime(2026, 3, 2)
     rows["is_test"] = np.arange(n) % 5 == 0
     df = spark.createDataFrame(rows)
-    models, hist = train_models(spark, df, epochs=6, local_epochs=3, shard_rows=200)
+    models, hist = train_models(df, epochs=6, local_epochs=3, shard_rows=100, history=True)
     res = {(r.scope, r.room_id): r for r in models.collect()}
     assert set(res) == {("general", None), ("room", 1), ("room", 2)}
     var = rows.loc[rows.is_test, "camera_value"].var()
