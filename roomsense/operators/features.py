@@ -8,10 +8,12 @@ Lags count rows, not time; a row needs 90 earlier rows to be complete.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import heapq
+
+import pandas as pd
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roomsense.operators.common import time_bucket
 from roomsense.operators.room_readings import room_series
 from roomsense.operators.series import (DEFAULT_BUCKET_SECONDS, DEFAULT_CHUNK_ROWS,
                                         nearest_asof, row_index, row_lags)
@@ -120,34 +122,72 @@ def training_set(measurements: DataFrame, rooms: DataFrame,
     return d.select("room_id", "measurement_id", "datetime", *FEATURE_NAMES, "camera_value")
 
 
-def room_by_time(rows: DataFrame, rooms: DataFrame, time_col: str = "datetime",
-                 bin_seconds: int = 86_400) -> DataFrame:
-    """Attach to each row the lowest-id room whose interval holds its time.
+def _lowest_room(active: pd.DataFrame) -> pd.DataFrame:
+    """Disjoint segments of one time range, each with the lowest room id open in it.
 
-    Device ids are ignored.  Room intervals are cut into day bins so that the
-    range join becomes an equi-join on the bin plus a range check; each row
-    keeps the smallest matching room id.  ``rows`` must have a unique
-    ``measurement_id``.  Rows in no interval are dropped.
+    One sweep over the interval ends with a heap of open rooms: n log n steps for
+    any overlap.
+    """
+    rooms = active.sort_values("start").reset_index(drop=True)
+    starts, ends, ids = (rooms[c].tolist() for c in ("start", "end", "room_id"))
+    found, opened, following = [], [], 0
+    for at in sorted({*starts, *ends}):
+        while following < len(starts) and starts[following] == at:
+            heapq.heappush(opened, (ids[following], following))
+            following += 1
+        while opened and ends[opened[0][1]] <= at:
+            heapq.heappop(opened)
+        winner = opened[0][1] if opened else None
+        if found and found[-1][2] is None:
+            found[-1][2] = at
+        if winner is not None:
+            found.append([winner, at, None])
+    segments = rooms.iloc[[f[0] for f in found]].copy()
+    segments["start"], segments["end"] = [f[1] for f in found], [f[2] for f in found]
+    return segments
+
+
+def room_segments(rooms: DataFrame, first: Column, last: Column, range_seconds: int = 30 * 86_400) -> DataFrame:
+    """``(room_id, room_name, m3, m2, start, end)``: who owns which time between ``first`` and ``last``.
+
+    Segments do not overlap; where rooms do, the one with the lowest id wins.
+    Times are microseconds, ``end`` excluded.  Ranges of time are swept
+    independently of each other.
+    """
+    size = range_seconds * 1_000_000
+    opened = rooms.select("room_id", "room_name", "m3", "m2",
+                          F.greatest(F.unix_micros("start_measurements"), F.unix_micros(first)).alias("start"),
+                          (F.least(F.unix_micros("end_measurements"), F.unix_micros(last)) + 1).alias("end")
+                          ).where(F.col("start") < F.col("end"))
+    parts = opened.withColumn("range", F.explode(F.sequence(F.floor(F.col("start") / size), F.floor((F.col("end") - 1) / size))))
+    parts = parts.withColumn("start", F.greatest("start", F.col("range") * size)).withColumn(
+        "end", F.least("end", (F.col("range") + 1) * size))
+    return parts.groupBy("range").applyInPandas(_lowest_room, parts.schema).drop("range")
+
+
+def room_by_time(rows: DataFrame, rooms: DataFrame, times: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+    """Attach to each row the lowest-id room whose interval holds its ``datetime``.
+
+    Device ids are ignored.  Rooms are cut into disjoint segments first, so that
+    each row looks at one segment only: the last to begin in its time bucket.  Rows
+    in no interval are dropped.  ``times`` holds every ``datetime`` of ``rows``; it
+    bounds intervals that end in the far future.
     """
-    # A room is expanded into the bins its interval touches; intervals are
-    # short compared with the table, and the expanded list is checked before
-    # it is broadcast.
-    start_b = time_bucket("start_measurements", bin_seconds)
-    end_b = time_bucket("end_measurements", bin_seconds)
-    bins = (rooms.where(F.col("start_measurements") <= F.col("end_measurements"))
-            .select("room_id", "room_name", "m3", "m2", "start_measurements", "end_measurements",
-                    F.explode(F.sequence(start_b, end_b)).alias("_bin")))
-    bins = bins
-    r = rows.withColumn("_bin", time_bucket(time_col, bin_seconds))
-    cond = ((r["_bin"] == bins["_bin"]) & (r[time_col] >= bins["start_measurements"])
-            & (r[time_col] <= bins["end_measurements"]))
-    j = r.join(bins, cond, "inner").drop(bins["_bin"]).drop(r["_bin"])
-    room = F.struct("room_id", "room_name", "m3", "m2")
-    keep = [c for c in rows.columns]
-    firsts = j.groupBy("measurement_id").agg(F.min_by(room, F.col("room_id")).alias("_room"),
-                                             *[F.first(c).alias(c) for c in keep
-                                               if c != "measurement_id"])
-    return firsts.select(*keep, "_room.*")
+    size = bucket_seconds * 1_000_000
+    # A struct-valued scalar would be split in two scans; two scalars share one.
+    first, last = (times.agg(pick("datetime")).scalar() for pick in (F.min, F.max))
+    segments = room_segments(rooms, first, last)
+    cut = segments.withColumn("bucket", F.explode(F.sequence(F.floor(F.col("start") / size), F.floor((F.col("end") - 1) / size))))
+    cut = cut.select("bucket", F.greatest("start", F.col("bucket") * size).alias("at"),
+                     F.struct("room_id", "room_name", "m3", "m2", "end").alias("room"))
+    timed = rows.where("datetime is not null").select(
+        F.struct(*rows.columns).alias("row"), F.unix_micros("datetime").alias("at")).withColumn("bucket", F.floor(F.col("at") / size))
+    both = timed.unionByName(cut, allowMissingColumns=True)
+    # At equal times the segment comes first.
+    so_far = Window.partitionBy("bucket").orderBy("at", F.col("row").isNotNull()).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    return both.withColumn("room", F.last("room", ignorenulls=True).over(so_far)).where(
+        F.col("row").isNotNull() & (F.col("at") < F.col("room.end"))).select("row.*", "room.*").drop("end")
 
 
 def training_set_literal(measurements: DataFrame, rooms: DataFrame,
@@ -171,7 +211,7 @@ def training_set_literal(measurements: DataFrame, rooms: DataFrame,
     lab = (lab.where(F.col("_cam").isNotNull())
            .select("measurement_id", "datetime", F.col("value").alias("co2_value"),
                    F.col("_cam.value").alias("camera_value")))
-    roomed = room_by_time(lab, rooms)
+    roomed = room_by_time(lab, rooms, m, bucket_seconds)
     d = add_changes(roomed, [], bucket_seconds=bucket_seconds, chunk_rows=chunk_rows)
     d = d.where(F.col("co2_change_900s").isNotNull())
     return d.select("room_id", "measurement_id", "datetime", *FEATURE_NAMES, "camera_value")

@@ -29,11 +29,9 @@ def valid_depth_maps(maps: DataFrame) -> Column:
 
 
 def depth_quarantine(maps: DataFrame) -> DataFrame:
-    """Maps that cannot be used, with the reason."""
-    reason = (F.when(F.col("depth").isNull(), F.lit("missing depth"))
-              .when(F.size("depth") != F.col("height").cast("long") * F.col("width"), F.lit("wrong length")))
-    return maps.select("frame_id", "height", "width", reason.alias("reason")).where(
-        F.col("reason").isNotNull())
+    """Maps that cannot be read as rows of ``width`` values, unchanged, with the ``reason``."""
+    reason = F.when(F.col("depth").isNull(), "missing").when(~valid_depth_maps(maps), "length")
+    return maps.withColumn("reason", reason).where(F.col("reason").isNotNull())
 
 
 def depth_downsample(maps: DataFrame, k: int = 2) -> DataFrame:

@@ -156,7 +156,6 @@ def room_device_liveness(measurements: DataFrame, rooms: DataFrame, as_of=None,
                          horizon: str = LIVENESS_HORIZON) -> DataFrame:
     """Whether each room's CO2 sensor and camera were heard within the horizon."""
     live = recent_devices(measurements, as_of, horizon).select("type", "device_id")
-    live = live
     co2 = live.where(F.col("type") == "co2").select(F.col("device_id").alias("_co2"))
     cam = live.where(F.col("type") == "camera").select(F.col("device_id").alias("_cam"))
     r = (rooms.select("room_id", "co2_device_uuid", "camera_device_uuid")

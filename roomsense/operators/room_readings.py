@@ -68,7 +68,6 @@ def room_all_readings(measurements: DataFrame, rooms: DataFrame) -> DataFrame:
     """
     devs = room_devices(rooms).groupBy("room_id", "device_id", "start_measurements",
                                        "end_measurements").agg(F.min("role").alias("role"))
-    devs = devs
     m = measurements.where(F.col("datetime").isNotNull())
     cond = ((m["device_id"] == devs["device_id"])
             & (m["datetime"] >= devs["start_measurements"])
@@ -78,6 +77,16 @@ def room_all_readings(measurements: DataFrame, rooms: DataFrame) -> DataFrame:
         m["value_json"])
 
 
+def measurement_page(measurements: DataFrame, rooms: DataFrame) -> DataFrame:
+    """All readings of the rooms' devices with the device's label and the value to plot.
+
+    Readings without a finite number keep a null ``value``.
+    """
+    rows = with_parsed(room_all_readings(measurements, rooms), value=measurement_value())
+    return rows.select("room_id", "measurement_id", F.concat_ws(" - ", "device_id", "type").alias("label"), "device_id",
+                       "type", "datetime", "value_json", "value")
+
+
 def room_series(measurements: DataFrame, rooms: DataFrame, co2_type: str | None = "co2",
                 with_camera: bool = True) -> DataFrame:
     """Numeric CO2 and camera readings of every room, tagged by role.

@@ -102,6 +102,13 @@ def room_delete(rooms: DataFrame, edits: DataFrame) -> DataFrame:
     return rooms.join(ids, "room_id", "left_anti").select(*ROOM_COLUMNS)
 
 
+def chosen_rooms(rooms: DataFrame, room_ids: list[int] | None) -> DataFrame:
+    """The rooms with these ids; by default the one with the smallest id."""
+    if room_ids is None:
+        return rooms.where(F.col("room_id") == rooms.agg(F.min("room_id")).scalar())
+    return rooms.where(F.col("room_id").isin(list(room_ids)))
+
+
 def room_labels(rooms: DataFrame) -> DataFrame:
     label = room_label()
     return rooms.select("room_id", label.alias("label"), id_from_label(label).alias("parsed_id"))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from roomsense.operators import mlp
+from roomsense.operators.training import scaler_stats
 from roomsense.schemas import FEATURE_NAMES
 
 MODEL_COLUMNS = ["model_id", "scope", "room_id", "trained_at", "feature_names", "mean", "scale",
@@ -84,6 +85,17 @@ def predict(rows: DataFrame, models: DataFrame, scopes: tuple[str, ...] = ("room
         "_row.*", *[OUTPUTS[scope] for scope in scopes])
 
 
+def predict_refit(rows: DataFrame, models: DataFrame) -> DataFrame:
+    """:func:`predict` with features standardised over each room's ``rows``, not by the models' scalers."""
+    fitted = scaler_stats(rows, "room_id").select("room_id", "mean", "scale")
+    scaled = rows.join(fitted, "room_id").select(
+        "room_id", "measurement_id", "datetime",
+        *[((F.col(c) - F.get("mean", F.lit(i))) / F.get("scale", F.lit(i))).alias(c) for i, c in enumerate(FEATURE_NAMES)])
+    unscaled = models.withColumns({"mean": F.transform("mean", lambda x: F.lit(0.0)),
+                                   "scale": F.transform("scale", lambda x: F.lit(1.0))})
+    return predict(scaled, unscaled)
+
+
 def predict_as_of(rows: DataFrame, models: DataFrame) -> DataFrame:
     """``rows`` with the estimates of the models that were in force at each row's time.
 

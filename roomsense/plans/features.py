@@ -1,7 +1,7 @@
 """Feature-building jobs over stored tables.
 
 Each function takes a session and the folder holding the tables, and
-returns a lazy DataFrame.  ``write_*`` functions persist results.
+returns a DataFrame.
 """
 
 from __future__ import annotations
@@ -15,20 +15,14 @@ from roomsense.operators import features as fe
 from roomsense.operators.room_readings import room_series
 from roomsense.plans.reference_sql import (COMPLETE, FEATURES, NEAREST_CAMERA, ROOM_CAMERA,
                                            ROOM_CO2, VALUED_MEASUREMENTS, lag_features)
+from roomsense.sources.store import run_folder, stored_table
 from roomsense.sources.tables import Tables
 
 
-def training_set(spark: SparkSession, tables: str) -> DataFrame:
-    """Labelled occupancy features of every room (the model's training rows)."""
+def training_set(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
+    """Labelled occupancy features of every room (the model's training rows), written as a table."""
     t = Tables(spark, tables)
-    return fe.training_set(t.measurements, t.rooms)
-
-
-def write_training_set(spark: SparkSession, tables: str, out_path: str) -> DataFrame:
-    """Build the training rows and write them as a Parquet feature table."""
-    df = training_set(spark, tables)
-    df.write.mode("overwrite").parquet(out_path)
-    return spark.read.parquet(out_path)
+    return stored_table(fe.training_set(t.measurements, t.rooms), out or run_folder(spark, "training-set"))
 
 
 def asof_nearest_join(spark: SparkSession, tables: str) -> DataFrame:
@@ -74,7 +68,7 @@ def room_interval_join(spark: SparkSession, tables: str) -> DataFrame:
     m = t.measurements.where((F.col("type") == "co2") & F.col("datetime").isNotNull())
     rows = (with_parsed(m.select("measurement_id", "datetime", "value_json"), _v=numeric_value("value_json"))
             .where(F.col("_v").isNotNull()).select("measurement_id", "datetime"))
-    return fe.room_by_time(rows, t.rooms).select("measurement_id", "room_id", "room_name", "m3", "m2")
+    return fe.room_by_time(rows, t.rooms, t.measurements).select("measurement_id", "room_id", "room_name", "m3", "m2")
 
 
 def train_test_split(spark: SparkSession, tables: str) -> DataFrame:

@@ -10,11 +10,14 @@ from roomsense.operators import features as fe
 from roomsense.operators import readings as rd
 from roomsense.operators import scoring as sc
 from roomsense.operators import training as tr
+from roomsense.operators.rooms import chosen_rooms
 from roomsense.schemas import MODELS
 from roomsense.sources.store import path_exists, run_folder, stored_table
 from roomsense.sources.tables import Tables
 
 ROOM_FOLDS = 5
+PREDICTION_COLUMNS = ["room_id", "measurement_id", "datetime", "co2_value", "predicted_occupancy_room_specific",
+                      "predicted_occupancy_general"]
 MODEL_OUTPUT = ["scope", "room_id", "feature_names", "mean", "scale", "layer_sizes", "weights"]
 
 
@@ -59,12 +62,12 @@ def save_models(models: DataFrame, models_path: str) -> None:
     last = 0
     if path_exists(spark, models_path):
         last = spark.read.schema(MODELS).parquet(models_path).agg(F.max("model_id")).first()[0] or 0
-    # One row a room, without the weights, so numbering them is cheap in one task.
-    ids = models.select("scope", "room_id", (last + F.row_number().over(Window.orderBy("scope", "room_id"))).alias("model_id"))
-    own = models.join(ids, (models.scope == ids.scope) & models.room_id.eqNullSafe(ids.room_id))
-    own.select(ids.model_id.cast("long").alias("model_id"), models.scope, models.room_id,
-               F.current_timestamp().alias("trained_at"), "feature_names", "mean", "scale", "layer_sizes", "weights"
-               ).write.mode("append").parquet(models_path)
+    keyed = models.withColumn("key", F.coalesce("room_id", F.lit(-1)))
+    # One row a model, without its weights, so numbering them is cheap in one task.
+    number = last + F.row_number().over(Window.orderBy("scope", "key"))
+    ids = keyed.select("scope", "key", number.cast("long").alias("model_id"))
+    keyed.join(ids, ["scope", "key"]).withColumn("trained_at", F.current_timestamp()).select(
+        *[F.col(c).cast(MODELS[c].dataType) for c in MODELS.fieldNames()]).write.mode("append").parquet(models_path)
 
 
 def model_refresh(spark: SparkSession, tables: str, out: str | None = None, **options) -> DataFrame:
@@ -88,11 +91,7 @@ def retrain_chosen_rooms(spark: SparkSession, tables: str, room_ids: list[int] |
     give nothing.
     """
     t = Tables(spark, tables)
-    if room_ids is None:
-        chosen = t.rooms.where(F.col("room_id") == t.rooms.agg(F.min("room_id")).scalar())
-    else:
-        chosen = t.rooms.where(F.col("room_id").isin(list(room_ids)))
-    rows = fe.training_set(t.measurements, chosen).withColumn("is_test", is_test_row()).withColumn("model_key", F.col("room_id"))
+    rows = fe.training_set(t.measurements, chosen_rooms(t.rooms, room_ids)).withColumn("is_test", is_test_row()).withColumn("model_key", F.col("room_id"))
     models = tr.fit_networks(rows, **options)[0].withColumnRenamed("model_key", "room_id")
     save_models(models.withColumn("scope", F.lit("room")), models_path or run_folder(spark, "models"))
     return models.select("room_id", "n_train", "n_test", *MODEL_OUTPUT[2:], "test_mse")
@@ -166,18 +165,31 @@ def prediction_comparison(spark: SparkSession, tables: str) -> DataFrame:
         "predicted_occupancy_general")
 
 
-def prediction_history(spark: SparkSession, tables: str) -> DataFrame:
-    """The prediction table a dashboard reads."""
-    return _scored_features(spark, tables).select(
-        "room_id", "measurement_id", "datetime", "co2_value", "predicted_occupancy_room_specific",
-        "predicted_occupancy_general")
+def estimates(measurements: DataFrame, rooms: DataFrame, models: DataFrame) -> DataFrame:
+    """Both models' estimates for all feature rows of ``rooms``: the rows of the prediction table."""
+    return sc.predict(fe.scoring_features(measurements, rooms), models).select(*PREDICTION_COLUMNS)
+
+
+def prediction_history(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
+    """The prediction table a dashboard reads, written to ``out`` by room.
+
+    Earlier rows of the same rooms are replaced.
+    """
+    out = out or run_folder(spark, "predictions")
+    t = Tables(spark, tables)
+    scored = estimates(t.measurements, t.rooms, t.models)
+    (scored.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("room_id").parquet(out))
+    return spark.read.schema(scored.schema).parquet(out).select(*PREDICTION_COLUMNS)
+
 
+def prediction_history_refit(spark: SparkSession, tables: str) -> DataFrame:
+    """Every room's history scored with features standardised over the room's own rows.
 
-def write_prediction_history(spark: SparkSession, tables: str, out_path: str) -> DataFrame:
-    """Write predictions partitioned by room, replacing earlier ones of the same rooms."""
-    (prediction_history(spark, tables).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("room_id").parquet(out_path))
-    return spark.read.parquet(out_path)
+    The scalers saved with the models are left out.
+    """
+    t = Tables(spark, tables)
+    return sc.predict_refit(fe.scoring_features(t.measurements, t.rooms), t.models).select(
+        "room_id", "measurement_id", "datetime", "predicted_occupancy_room_specific", "predicted_occupancy_general")
 
 
 def live_prediction(spark: SparkSession, tables: str) -> DataFrame:

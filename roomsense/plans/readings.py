@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roomsense.operators import readings as rd
 from roomsense.operators import room_readings as rr
+from roomsense.operators.rooms import chosen_rooms
 from roomsense.sources.tables import Tables
 
 
@@ -21,6 +22,12 @@ def room_all_readings(spark: SparkSession, tables: str) -> DataFrame:
     return rr.room_all_readings(t.measurements, t.rooms)
 
 
+def room_measurement_page(spark: SparkSession, tables: str, room_ids: list[int] | None = None) -> DataFrame:
+    """The measurement page of chosen rooms (default: the one with the smallest id)."""
+    t = Tables(spark, tables)
+    return rr.measurement_page(t.measurements, chosen_rooms(t.rooms, room_ids))
+
+
 def room_device_list(spark: SparkSession, tables: str) -> DataFrame:
     """Device picker entries per room, in first-seen order."""
     t = Tables(spark, tables)

@@ -3,50 +3,48 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from roomsense.operators import rooms as ro
+from roomsense.sources.store import run_folder, stored_table
 from roomsense.sources.tables import Tables
 
 
-def room_edits_apply(spark: SparkSession, tables: str) -> DataFrame:
-    """The room table after applying the whole change log in order."""
-    t = Tables(spark, tables)
-    return ro.room_edits_apply(t.rooms, t.room_edits)
-
-
-def write_room_snapshot(spark: SparkSession, tables: str, snapshot_path: str,
-                        outcomes_path: str) -> DataFrame:
-    """Apply the change log, write the new snapshot and every edit's outcome.
+def apply_change_log(rooms: DataFrame, edits: DataFrame, out: str) -> DataFrame:
+    """Apply ``edits`` in order; write the new snapshot and every edit's outcome below ``out``.
 
     Measurements and models are not touched: a deleted room's readings and
     models stay where they are.
     """
+    folded = ro.apply_edits(rooms, edits).checkpoint()
+    ro.edit_outcomes(folded).write.parquet(f"{out}/room_edit_outcomes")
+    return stored_table(ro.snapshot(folded), f"{out}/rooms")
+
+
+def room_edits_apply(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
+    """The room table after applying the whole change log in order."""
     t = Tables(spark, tables)
-    folded = ro.apply_edits(t.rooms, t.room_edits).persist()
-    try:
-        ro.snapshot(folded).write.mode("overwrite").parquet(snapshot_path)
-        ro.edit_outcomes(folded).write.mode("overwrite").parquet(outcomes_path)
-    finally:
-        folded.unpersist()
-    return spark.read.parquet(snapshot_path)
+    return apply_change_log(t.rooms, t.room_edits, out or run_folder(spark, "rooms"))
 
 
-def room_insert(spark: SparkSession, tables: str) -> DataFrame:
-    """Rooms plus the valid inserts of the change log."""
+def _one_action(spark: SparkSession, tables: str, action: str, out: str | None) -> DataFrame:
     t = Tables(spark, tables)
-    return ro.room_insert(t.rooms, t.room_edits)
+    return apply_change_log(t.rooms, t.room_edits.where(F.col("action") == action), out or run_folder(spark, "rooms"))
+
+
+def room_insert(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
+    """Rooms plus the valid inserts of the change log."""
+    return _one_action(spark, tables, "insert", out)
 
 
-def room_update(spark: SparkSession, tables: str) -> DataFrame:
+def room_update(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """Rooms after the change log's field updates."""
-    t = Tables(spark, tables)
-    return ro.room_update(t.rooms, t.room_edits)
+    return _one_action(spark, tables, "update", out)
 
 
-def room_delete(spark: SparkSession, tables: str) -> DataFrame:
+def room_delete(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """Rooms without those named by delete edits."""
-    t = Tables(spark, tables)
-    return ro.room_delete(t.rooms, t.room_edits)
+    return _one_action(spark, tables, "delete", out)
 
 
 def room_overlaps(spark: SparkSession, tables: str) -> DataFrame:

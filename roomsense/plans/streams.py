@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from roomsense.operators import ingest as ig
 from roomsense.operators import scoring as sc
+from roomsense.operators.common import seconds_between
 from roomsense.schemas import FEATURE_NAMES, FRAMES, MESSAGES
-from roomsense.session import require_checkpoint_dir
 from roomsense.sources.store import run_folder
 from roomsense.sources.tables import Tables, table_glob
 from roomsense.streaming import state as st
@@ -92,8 +92,7 @@ def start_occupancy(spark: SparkSession, tables: str, run: str):
             scored.select("room_id", "measurement_id", "datetime", "co2_value",
                           "predicted_occupancy_room_specific", "predicted_occupancy_general") \
                 .write.mode("overwrite").parquet(f"{run}/predictions/batch={batch_id}")
-            batch.where(F.col("kind") == "late").select("room_id", "measurement_id", "datetime",
-                                                         "co2_value") \
+            batch.where(F.col("kind") == "late").select("room_id", "measurement_id", "datetime", "co2_value", "newest") \
                 .write.mode("overwrite").parquet(f"{run}/late/batch={batch_id}")
         finally:
             batch.unpersist()
@@ -101,13 +100,13 @@ def start_occupancy(spark: SparkSession, tables: str, run: str):
             .option("checkpointLocation", f"{run}/checkpoint").trigger(availableNow=True).start())
 
 
-def stream_occupancy(spark: SparkSession, tables: str) -> DataFrame:
-    """Occupancy estimates kept current as readings stream in, ten minutes' lateness allowed.
+def _occupancy_run(spark: SparkSession, tables: str) -> str:
+    """Stream all stored readings through the occupancy state; returns the run's folder.
 
     The stored readings are streamed once; then an end-of-input row per room
     is sent on the control stream and the query is restarted from its
     checkpoint, which releases the readings still waiting for the lateness
-    bound.  Late readings are reported under ``late/``.
+    bound.
     """
     run = _folder(spark, "occupancy")
     rooms = Tables(spark, tables).rooms
@@ -115,4 +114,15 @@ def stream_occupancy(spark: SparkSession, tables: str) -> DataFrame:
     _run(start_occupancy(spark, tables, run))
     st.end_rows(spark, rooms).write.mode("append").parquet(f"{run}/control")
     _run(start_occupancy(spark, tables, run))
-    return spark.read.parquet(f"{run}/predictions").drop("batch")
+    return run
+
+
+def stream_occupancy(spark: SparkSession, tables: str) -> DataFrame:
+    """Occupancy estimates kept current as readings stream in, ten minutes' lateness allowed."""
+    return spark.read.parquet(f"{_occupancy_run(spark, tables)}/predictions").drop("batch")
+
+
+def stream_late_readings(spark: SparkSession, tables: str) -> DataFrame:
+    """The readings that :func:`stream_occupancy` drops as late, with the newest time seen before them."""
+    late = spark.read.parquet(f"{_occupancy_run(spark, tables)}/late").drop("batch")
+    return late.withColumn("lateness_seconds", seconds_between("newest", "datetime"))

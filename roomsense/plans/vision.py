@@ -7,20 +7,30 @@ from pyspark.sql import functions as F
 
 from roomsense.operators import geometry as geo
 from roomsense.operators import vision as vi
+from roomsense.sources.store import run_folder, stored_table
 from roomsense.sources.tables import Tables
 
 
-def frame_scan(spark: SparkSession, tables: str) -> DataFrame:
-    """Frames with complete RGB pixel data."""
-    return vi.frame_scan(Tables(spark, tables).frames)
+def frame_scan(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
+    """Frames with complete RGB pixel data; the others go to ``<out>/quarantine``."""
+    frames = Tables(spark, tables).frames
+    vi.frame_quarantine(frames).write.parquet(f"{out or run_folder(spark, 'frame-scan')}/quarantine")
+    return vi.frame_scan(frames)
 
 
-def write_frame_scan(spark: SparkSession, tables: str, valid_path: str, quarantine_path: str) -> DataFrame:
-    """Write valid frames and quarantine the others with a reason."""
-    f = Tables(spark, tables).frames
-    vi.frame_scan(f).write.mode("overwrite").parquet(valid_path)
-    vi.frame_quarantine(f).write.mode("overwrite").parquet(quarantine_path)
-    return spark.read.parquet(valid_path)
+def frame_quarantine(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
+    """Frames that are not complete RGB images, with the reason."""
+    return stored_table(vi.frame_quarantine(Tables(spark, tables).frames), out or run_folder(spark, "frame-quarantine"))
+
+
+def depth_quarantine(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
+    """Depth maps that are missing or of the wrong length, with the reason."""
+    return stored_table(geo.depth_quarantine(Tables(spark, tables).depth_maps), out or run_folder(spark, "depth-quarantine"))
+
+
+def frame_resize_385(spark: SparkSession, tables: str) -> DataFrame:
+    """Frames with a short side of 385 and colours from 0 to 1."""
+    return vi.frame_resize(Tables(spark, tables).frames, 385)
 
 
 def frame_name(spark: SparkSession, tables: str) -> DataFrame:
@@ -28,19 +38,16 @@ def frame_name(spark: SparkSession, tables: str) -> DataFrame:
     return vi.frame_name(Tables(spark, tables).frames)
 
 
-def frame_retention(spark: SparkSession, tables: str, as_of=None) -> DataFrame:
-    """Frames flagged expired by the five-minute retention rule."""
-    return vi.frame_retention(Tables(spark, tables).frames, as_of)
-
+def frame_retention(spark: SparkSession, tables: str, as_of=None, out: str | None = None) -> DataFrame:
+    """Frames flagged expired by the five-minute retention rule.
 
-def write_frame_retention(spark: SparkSession, tables: str, kept_path: str, expired_path: str,
-                          as_of=None) -> None:
-    """Write the kept and the expired frames as separate tables."""
-    f = Tables(spark, tables).frames
-    flags = vi.frame_retention(f, as_of).select("frame_id", "expired")
-    tagged = f.join(flags, "frame_id")
-    tagged.where(~F.col("expired")).drop("expired").write.mode("overwrite").parquet(kept_path)
-    tagged.where(F.col("expired")).drop("expired").write.mode("overwrite").parquet(expired_path)
+    The frames themselves are written below ``out`` in two sets, by ``expired``.
+    """
+    out = out or run_folder(spark, "frame-retention")
+    frames = Tables(spark, tables).frames
+    flags = vi.frame_retention(frames, as_of)
+    frames.join(flags.select("frame_id", "expired"), "frame_id").write.partitionBy("expired").parquet(out)
+    return flags
 
 
 def people_count(spark: SparkSession, tables: str) -> DataFrame:

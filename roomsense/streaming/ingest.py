@@ -2,10 +2,10 @@
 
 The log is read as a file stream with a fixed schema; every micro-batch is
 classified with the same code as batch ingest, accepted rows are appended
-idempotently to the measurement store and rejects to their own table.
+to the measurement store and rejects to their own table.
 Progress is kept in the checkpoint folder, so a stopped job restarts where
-it left off; because appends skip ids already stored, a batch that is
-replayed after a failure cannot create duplicates either.
+it left off; because appends skip ids already stored, neither a batch
+that is replayed after a failure nor a redelivered message creates duplicates.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from roomsense.operators import ingest as ig
 from roomsense.schemas import MESSAGES
-from roomsense.sources.store import append_measurements, append_rows
+from roomsense.sources.store import append_measurements, append_new
 
 
 def message_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -35,7 +35,7 @@ def start_ingest(spark: SparkSession, source: str, store_path: str, rejects_path
         classified = ig.classify_messages(batch).persist()
         try:
             append_measurements(spark, ig.accepted_measurements(classified), store_path)
-            append_rows(ig.rejected_messages(classified), rejects_path)
+            append_new(ig.rejected_messages(classified), rejects_path, "message_id")
         finally:
             classified.unpersist()
 

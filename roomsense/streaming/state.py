@@ -9,6 +9,8 @@ version, and a replayed batch rewrites the same folder.
 
 from __future__ import annotations
 
+from bisect import bisect_right
+
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,13 +38,19 @@ def read_latest_version(spark: SparkSession, out_path: str) -> DataFrame:
     return spark.read.parquet(f"{out_path.rstrip('/')}/{names[-1]}")
 
 
+DISPLAY_TOPIC = "sensor/co2"
+
+
 def latest_value_per_topic(messages: DataFrame) -> DataFrame:
-    """Last payload per topic by (received_at, message_id); works on streams and tables."""
+    """Last payload per topic by (received_at, message_id); works on streams and tables.
+
+    ``label`` is the text of the display, which listens to one topic only.
+    """
     newest = F.max_by(F.struct("payload", "received_at", "message_id"),
                       F.struct("received_at", "message_id"))
     return (messages.groupBy("topic").agg(newest.alias("r"))
             .select("topic", "r.payload", "r.received_at", "r.message_id",
-                    F.when(F.col("r.payload").isNotNull(),
+                    F.when(F.col("topic") == DISPLAY_TOPIC,
                            F.concat(F.lit("CO2: "), F.col("r.payload"), F.lit(" ppm"))).alias("label")))
 
 
@@ -81,7 +89,7 @@ def latest_room_reading(rows: DataFrame) -> DataFrame:
 
 OCC_INPUT = "room_id long, measurement_id long, datetime timestamp, co2_value double, is_end boolean"
 OCC_OUTPUT = ("kind string, room_id long, measurement_id long, datetime timestamp, co2_value double, "
-              "n long, lag3 double, lag6 double, lag30 double, lag90 double")
+              "n long, lag3 double, lag6 double, lag30 double, lag90 double, newest timestamp")
 OCC_STATE = ("high long, n_final long, tail array<double>, "
              "buf_id array<long>, buf_t array<long>, buf_v array<double>")
 
@@ -97,7 +105,7 @@ def _occupancy_step(lateness_us: int):
     pending ones.  An end-of-input row releases everything.
     """
     cols = ["kind", "room_id", "measurement_id", "datetime", "co2_value", "n",
-            "lag3", "lag6", "lag30", "lag90"]
+            "lag3", "lag6", "lag30", "lag90", "newest"]
 
     def step(key, batches, state):
         room = int(key[0])
@@ -113,23 +121,25 @@ def _occupancy_step(lateness_us: int):
         ts = data["datetime"].astype("datetime64[us]").astype("int64").to_numpy() if len(data) else []
         for mid, t, v in zip(data["measurement_id"].to_numpy(), ts, data["co2_value"].to_numpy()):
             if high is not None and t < high - lateness_us:
-                out.append(("late", room, int(mid), int(t), float(v), None, None, None, None, None))
+                out.append(("late", room, int(mid), int(t), float(v), None, None, None, None, None, high))
                 continue
             bid.append(int(mid)); bt.append(int(t)); bv.append(float(v))
             high = int(t) if high is None else max(high, int(t))
         order = sorted(range(len(bid)), key=lambda i: (bt[i], bid[i]))
-        release = [i for i in order if end or (high is not None and bt[i] <= high - lateness_us)]
-        keep = [i for i in order if i not in set(release)]
+        # The final readings lead the ordered ones.
+        n_release = len(order) if end else bisect_right(order, (high or 0) - lateness_us, key=lambda i: bt[i])
+        release, keep = order[:n_release], order[n_release:]
         for i in release:
             lags = [tail[-k] if len(tail) >= k else None for k in (3, 6, 30, 90)]
-            out.append(("row", room, bid[i], bt[i], bv[i], n_final, *lags))
+            out.append(("row", room, bid[i], bt[i], bv[i], n_final, *lags, None))
             tail.append(bv[i]); tail = tail[-HISTORY_ROWS:]
             n_final += 1
         bid, bt, bv = [bid[i] for i in keep], [bt[i] for i in keep], [bv[i] for i in keep]
         state.update((high, n_final, tail, bid, bt, bv))
         if out:
             res = pd.DataFrame.from_records(out, columns=cols)
-            res["datetime"] = pd.to_datetime(res["datetime"], unit="us", utc=True)
+            for c in ("datetime", "newest"):
+                res[c] = pd.to_datetime(res[c], unit="us", utc=True)
             yield res
         else:
             yield pd.DataFrame({c: pd.Series(dtype="object") for c in cols})
