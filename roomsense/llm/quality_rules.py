@@ -19,7 +19,7 @@ from roomsense.llm.common import rows_of_texts, shingle_hashes, split_words, sto
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 REPEAT_WINDOW = 3
-BUCKETS = 1 << 18
+BUCKETS = 1 << 17
 FOLDS = 5
 # A bucket counts only if its trusted documents are more than so many standard deviations from what is expected.
 CHANCE = 2.0
