@@ -22,7 +22,7 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roomsense.llm import attention_model as net
@@ -216,6 +216,18 @@ def train(docs: DataFrame, ranks, table) -> tuple[dict[str, np.ndarray], np.ndar
     return weights, bigram
 
 
+def frequent_counts(counts: DataFrame, most: int) -> DataFrame:
+    """The rows of ``counts`` with the largest ``n``: as many as fit in ``most`` without parting equal ones.
+
+    The cut-off comes from the number of words for each count, so no more than
+    ``most`` rows ever leave the executors.
+    """
+    down_to = Window.orderBy(F.desc("n"))
+    sizes = counts.groupBy("n").agg(F.count(F.lit(1)).alias("words"))
+    least = sizes.withColumn("above", F.sum("words").over(down_to)).where(F.col("above") <= most).agg(F.min("n")).first()[0]
+    return counts.where(F.lit(least is not None) & (F.col("n") >= F.lit(least or 0))).select("word", "n")
+
+
 def score_documents(docs: DataFrame, is_training: Column, tokenizer: str | None = None) -> DataFrame:
     """``(doc_id, text_key, n_tokens, n_known, train_tokens, base_score, score)`` of every document.
 
@@ -235,8 +247,7 @@ def score_documents(docs: DataFrame, is_training: Column, tokenizer: str | None
     n_ends = training.count()
     total = (n_words or 0) + n_ends
     divisor = total + 0.1 * (n_kinds + (n_ends > 0) + 1)
-    frequent = context.broadcast({bytes(w): n for w, n in
-                                  counts.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).collect()})
+    frequent = context.broadcast({bytes(w): n for w, n in frequent_counts(counts, FREQUENT_WORDS).collect()})
     table = context.broadcast(symbol_table(subword_counts(counts, ranks)))
     model = context.broadcast(train(training, ranks, table))
 

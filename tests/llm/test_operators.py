@@ -246,3 +246,9 @@ def test_empty_tables(spark, docs, benchmark):
     assert language_model.score_documents(none, F.lit(True)).count() == 0
     pages = spark.createDataFrame([], "page_id long, url string, html string")
     assert web_archive.archived_pages(pages).count() == 0 and main_text.extract_main_text(pages).count() == 0
+
+
+def test_frequent_words_are_cut_off_between_counts(spark):
+    counts = spark.createDataFrame([(w, n) for w, n in zip("abcdef", (9, 7, 7, 5, 5, 1))], "word string, n long")
+    found = [sorted(r.word for r in language_model.frequent_counts(counts, most).collect()) for most in (0, 2, 3, 4, 6)]
+    assert ["".join(f) for f in found] == ["", "a", "abc", "abc", "abcdef"]
