@@ -7,10 +7,15 @@ points extreme along the axes, the cloud's bounding box is cut into a coarse
 grid, and only points of cell pairs whose farthest corners are at least
 ``L`` apart are compared.  Everything is a Spark join or aggregate keyed by
 frame, so large clouds spread over tasks instead of looping in one.
+
+Within a tolerance, :func:`farthest_points_approx` needs no pairs at all: it looks
+along fixed directions and takes time linear in the pixels.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -148,3 +153,61 @@ def point_cloud_diameter(points: DataFrame, grid: int = 6, tolerance: float = 0.
                     F.struct(F.col("_d2"), -F.col("point_a"), -F.col("point_b")))
     return (cand.groupBy("frame_id").agg(best.alias("_b"))
             .select("frame_id", F.sqrt("_b._d2").alias("max_distance"), "_b.point_a", "_b.point_b"))
+
+
+# Points are looked at in blocks of so many, which bounds the memory for large maps.
+POINT_BLOCK = 1 << 14
+
+
+def directions(tolerance: float) -> np.ndarray:
+    """Unit vectors on a half sphere, at a cosine of at least ``1 - tolerance`` from any line.
+
+    A spiral of n points leaves at most 2.3 / n of the cosine.
+    """
+    n = int(np.ceil(2.3 / tolerance))
+    height = (np.arange(n) + 0.5) / n
+    turn = np.arange(n) * np.pi * (3 - 5 ** 0.5)
+    radius = np.sqrt(1 - height ** 2)
+    return np.stack([radius * np.cos(turn), radius * np.sin(turn), height])
+
+
+def farthest_points_approx(maps: DataFrame, tolerance: float = 0.01, f: float = DEFAULT_F, cx: float = DEFAULT_CX,
+                           cy: float = DEFAULT_CY, pixel_size: float = DEFAULT_PIXEL_SIZE,
+                           depth_scale: float = DEFAULT_DEPTH_SCALE) -> DataFrame:
+    """Per map with at least two points: two of them, no nearer than ``1 - tolerance`` times the largest distance.
+
+    For each of some fixed directions the first and the last point along it are
+    found; one direction lies so close to the farthest pair that its two points are
+    far enough apart.  Maps are read where they lie, without a shuffle.
+    """
+    valid = maps.where(valid_depth_maps(maps)).select("frame_id", "width", "depth")
+
+    def run(batches):
+        along = directions(tolerance)
+        every = np.arange(along.shape[1])
+        for batch in batches:
+            found = []
+            for frame_id, width, depth in batch.itertuples(index=False):
+                depth = np.asarray(depth, np.float32).astype(float)
+                ids = np.flatnonzero(~np.isnan(depth))
+                if len(ids) < 2:
+                    continue
+                d = depth[ids]
+                points = np.stack([(ids % width - cx) * d * pixel_size / f, (ids // width - cy) * d * pixel_size / f,
+                                   d * depth_scale], axis=1)
+                ends = []
+                for sign in (1, -1):
+                    best, place = np.full(len(every), -np.inf), np.zeros(len(every), int)
+                    for at in range(0, len(points), POINT_BLOCK):
+                        reach = points[at:at + POINT_BLOCK] @ (sign * along)
+                        top = reach.argmax(axis=0)
+                        better = reach[top, every] > best
+                        best[better], place[better] = reach[top, every][better], at + top[better]
+                    ends.append(place)
+                # Where all points are equal, any two will do.
+                a, b = np.append(ends[0], 0), np.append(ends[1], 1)
+                distance = np.where(a == b, -1.0, np.sqrt(((points[a] - points[b]) ** 2).sum(axis=1)))
+                k = distance.argmax()
+                found.append((frame_id, distance[k], ids[min(a[k], b[k])], ids[max(a[k], b[k])]))
+            yield pd.DataFrame(found, columns=["frame_id", "max_distance", "point_a", "point_b"])
+    return valid.mapInPandas(run, "frame_id long, max_distance double, point_a long, point_b long")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from roomsense.functions.hashing import hash_number, is_test_row
 from roomsense.operators import features as fe
+from roomsense.operators import occupancy as oc
 from roomsense.operators import readings as rd
 from roomsense.operators import scoring as sc
 from roomsense.operators import training as tr
@@ -182,6 +183,18 @@ def prediction_history(spark: SparkSession, tables: str, out: str | None = None)
     return spark.read.schema(scored.schema).parquet(out).select(*PREDICTION_COLUMNS)
 
 
+def occupied_periods(spark: SparkSession, tables: str) -> DataFrame:
+    """When each room was in use and by how many people, judged from CO2 alone."""
+    t = Tables(spark, tables)
+    return oc.occupied_periods(estimates(t.measurements, t.rooms, t.models))
+
+
+def feature_importance(spark: SparkSession, tables: str) -> DataFrame:
+    """How much each model's test error changes when one of its inputs is shuffled."""
+    rows = stored_table(_split_rows(spark, tables).where("is_test"), run_folder(spark, "test-rows"))
+    return oc.feature_importance(rows, Tables(spark, tables).models)
+
+
 def prediction_history_refit(spark: SparkSession, tables: str) -> DataFrame:
     """Every room's history scored with features standardised over the room's own rows.
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from roomsense.operators import ingest as ig
 from roomsense.operators import scoring as sc
@@ -28,51 +29,56 @@ def _folder(spark: SparkSession, name: str) -> str:
     return run_folder(spark, name)
 
 
+def kept_current(results: DataFrame, run: str, keys: list[str], merge_every: int = st.MERGE_EVERY) -> DataFrame:
+    """Run the aggregating stream ``results`` to the end of its input; the newest result of every key."""
+    _run(results.writeStream.outputMode("update").foreachBatch(st.changes_writer(f"{run}/out", keys, merge_every))
+         .option("checkpointLocation", f"{run}/checkpoint").trigger(availableNow=True).start())
+    stored = StructType([*results.schema.fields, StructField("batch", LongType())])
+    return st.newest_rows(results.sparkSession.read.schema(stored).parquet(f"{run}/out"), keys)
+
+
 def stream_latest_value(spark: SparkSession, tables: str) -> DataFrame:
     """Last payload on every topic, kept current by a stateful stream."""
-    run = _folder(spark, "latest-value")
     src = spark.readStream.schema(MESSAGES).parquet(table_glob(tables, "messages"))
-    _run(st.latest_value_per_topic(src).writeStream.outputMode("complete")
-         .foreachBatch(st.versioned_writer(f"{run}/out"))
-         .option("checkpointLocation", f"{run}/checkpoint").trigger(availableNow=True).start())
-    return st.read_latest_version(spark, f"{run}/out")
+    return kept_current(st.latest_value_per_topic(src), _folder(spark, "latest-value"), ["topic"])
 
 
 def stream_device_presence(spark: SparkSession, tables: str, as_of=None) -> DataFrame:
     """When every device was last heard, and whether it is live at ``as_of``."""
-    run = _folder(spark, "presence")
     src = st.measurement_stream(spark, table_glob(tables, "measurements"))
-    _run(st.device_presence(src).writeStream.outputMode("complete")
-         .foreachBatch(st.versioned_writer(f"{run}/out"))
-         .option("checkpointLocation", f"{run}/checkpoint").trigger(availableNow=True).start())
-    return st.with_liveness(st.read_latest_version(spark, f"{run}/out"), as_of)
+    return st.with_liveness(kept_current(st.device_presence(src), _folder(spark, "presence"), ["type", "device_id"]), as_of)
 
 
 def stream_latest_reading(spark: SparkSession, tables: str) -> DataFrame:
     """Each room's newest CO2 reading, kept current as measurements stream in."""
-    run = _folder(spark, "latest-reading")
-    rooms = Tables(spark, tables).rooms
     src = st.measurement_stream(spark, table_glob(tables, "measurements"))
-    _run(st.latest_room_reading(st.room_co2_stream_rows(src, rooms)).writeStream
-         .outputMode("complete").foreachBatch(st.versioned_writer(f"{run}/out"))
-         .option("checkpointLocation", f"{run}/checkpoint").trigger(availableNow=True).start())
-    return st.read_latest_version(spark, f"{run}/out")
+    return kept_current(st.latest_room_reading(st.room_co2_stream_rows(src, Tables(spark, tables).rooms)),
+                        _folder(spark, "latest-reading"), ["room_id"])
+
+
+def start_people_count(spark: SparkSession, tables: str, frames: str, run: str):
+    """Start (or resume) counting people in the frames that arrive below ``frames``.
+
+    Messages are appended to ``<run>/log``; each batch counts only its own frames'
+    detections, and replaces its own messages when it is repeated.
+    """
+    t = Tables(spark, tables)
+    detections, classes = t.detections, t.classes
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        own = detections.join(batch.select("frame_id"), "frame_id", "left_semi")
+        ig.camera_publish(batch, own, classes).write.mode("overwrite").parquet(f"{run}/log/batch={batch_id}")
+    arriving = spark.readStream.schema(FRAMES).parquet(frames).select(
+        "frame_id", "device_id", "captured_at", F.when(F.col("data").isNotNull(), True).alias("data"))
+    return (arriving.writeStream.foreachBatch(write).option("checkpointLocation", f"{run}/checkpoint")
+            .trigger(availableNow=True).start())
 
 
 def stream_people_count(spark: SparkSession, tables: str) -> DataFrame:
     """One people-count message per arriving frame, appended to a message log."""
     run = _folder(spark, "people-count")
-    t = Tables(spark, tables)
-    counts = ig.people_per_frame(t.detections, t.classes)
-    frames = (spark.readStream.schema(FRAMES).parquet(table_glob(tables, "frames"))
-              .where(F.col("data").isNotNull()).select("frame_id", "device_id", "captured_at"))
-    msgs = (frames.join(counts, "frame_id", "left")
-            .select("frame_id", F.col("captured_at").alias("published_at"),
-                    ig.device_topic("camera").alias("topic"),
-                    F.coalesce(F.col("people"), F.lit(0)).cast("string").alias("payload")))
-    _run(msgs.writeStream.format("parquet").option("path", f"{run}/log")
-         .option("checkpointLocation", f"{run}/checkpoint").trigger(availableNow=True).start())
-    return spark.read.parquet(f"{run}/log")
+    _run(start_people_count(spark, tables, table_glob(tables, "frames"), run))
+    return spark.read.parquet(f"{run}/log").drop("batch")
 
 
 def start_occupancy(spark: SparkSession, tables: str, run: str):

@@ -109,8 +109,7 @@ def point_cloud_diameter(spark: SparkSession, tables: str) -> DataFrame:
 
 def point_cloud_diameter_approx(spark: SparkSession, tables: str) -> DataFrame:
     """Farthest pair per frame within one percent."""
-    return geo.point_cloud_diameter(geo.depth_to_points(Tables(spark, tables).depth_maps),
-                                    tolerance=0.01)
+    return geo.farthest_points_approx(Tables(spark, tables).depth_maps)
 
 
 def room_extent(spark: SparkSession, tables: str) -> DataFrame:

@@ -1,10 +1,9 @@
 """Stateful streaming jobs: latest values, device presence and live occupancy.
 
 Aggregations run in Structured Streaming with their state in the checkpoint
-folder, so a restarted query resumes with what it had.  Their results are
-small (one row per topic, device or room) and each micro-batch writes the
-complete result to a new numbered version folder; readers take the newest
-version, and a replayed batch rewrites the same folder.
+folder, so a restarted query resumes with what it had.  Each micro-batch stores
+only the topics, devices or rooms that it changed; readers take the newest row
+of each.
 """
 
 from __future__ import annotations
@@ -24,18 +23,43 @@ LATENESS_SECONDS = 600
 HISTORY_ROWS = max(k for k, _ in LAGS)
 
 
-def versioned_writer(out_path: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_path.rstrip('/')}/v{batch_id:012d}")
-    return write
+# Batches whose changes are stored apart before they are merged into one folder.
+MERGE_EVERY = 20
+
+
+def newest_rows(changes: DataFrame, keys: list[str]) -> DataFrame:
+    """Of the stored ``changes``, the newest row of every key."""
+    others = [c for c in changes.columns if c not in (*keys, "batch")]
+    return changes.groupBy(*keys).agg(F.max_by(F.struct(*others), "batch").alias("_row")).select(*keys, "_row.*")
+
 
+def changes_writer(out_path: str, keys: list[str], merge_every: int = MERGE_EVERY):
+    """A ``foreachBatch`` function that stores the rows that each micro-batch changed.
 
-def read_latest_version(spark: SparkSession, out_path: str) -> DataFrame:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(out_path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    names = sorted(s.getPath().getName() for s in fs.listStatus(p) if s.getPath().getName().startswith("v"))
-    return spark.read.parquet(f"{out_path.rstrip('/')}/{names[-1]}")
+    They go to ``<out_path>/batch=<id>``, so output grows with the changes and a
+    replayed batch replaces its own folder; :func:`newest_rows` merges them on
+    reading.  Now and then a batch takes in all earlier ones.  The folders that this
+    writer made and that are no longer needed are removed once a later batch begins,
+    when the merged one is sure to stay.
+    """
+    made: list[str] = []
+    replaced: list[str] = []
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        for path in replaced:
+            folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+        replaced.clear()
+        own = f"{out_path.rstrip('/')}/batch={batch_id}"
+        if len(made) >= merge_every:
+            stored = spark.read.schema(batch.schema).option("basePath", out_path).parquet(*made)
+            batch = newest_rows(stored.unionByName(batch.withColumn("batch", F.lit(batch_id))), keys)
+            replaced.extend(made)
+            made.clear()
+        batch.write.mode("overwrite").parquet(own)
+        made.append(own)
+    return write
 
 
 DISPLAY_TOPIC = "sensor/co2"

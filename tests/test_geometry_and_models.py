@@ -97,3 +97,30 @@ def test_training_fits_planted_signal(spark):
     assert [r.epoch for r in h] == list(range(1, 7))
     assert abs(h[-1].val_loss - res[("general", None)].test_mse) < 1e-9
     assert h[-1].loss < h[0].loss
+
+
+def test_points_along_directions_are_nearly_farthest(spark, odd, sf001):
+    for base in (odd, sf001):
+        maps = Tables(spark, base).depth_maps
+        exact = {r.frame_id: r.max_distance for r in geo.point_cloud_diameter(geo.depth_to_points(maps)).collect()}
+        place = {(r.frame_id, r.point_id): np.array([r.x, r.y, r.z]) for r in geo.depth_to_points(maps).collect()}
+        found = geo.farthest_points_approx(maps).collect()
+        assert {r.frame_id for r in found} == set(exact)
+        for r in found:
+            assert r.point_a < r.point_b
+            apart = np.linalg.norm(place[r.frame_id, r.point_a] - place[r.frame_id, r.point_b])
+            assert abs(apart - r.max_distance) < 1e-12 and 0.99 * exact[r.frame_id] <= apart <= exact[r.frame_id] * (1 + 1e-9)
+
+
+def test_equal_points_and_single_ones(spark):
+    nan = float("nan")
+    maps = spark.createDataFrame([(1, 2, 2, [0.0] * 4), (2, 1, 3, [nan, 2.0, nan]), (3, 1, 2, None), (4, 2, 2, [1.0])],
+                                 "frame_id long, height int, width int, depth array<float>")
+    assert [tuple(r) for r in geo.farthest_points_approx(maps).collect()] == [(1, 0.0, 0, 1)]
+
+
+def test_directions_come_near_every_line():
+    lines = np.random.default_rng(1).normal(size=(20_000, 3))
+    lines /= np.linalg.norm(lines, axis=1, keepdims=True)
+    for tolerance in (0.1, 0.01, 0.003):
+        assert np.abs(lines @ geo.directions(tolerance)).max(axis=1).min() >= 1 - tolerance

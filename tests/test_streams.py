@@ -12,6 +12,7 @@ from roomsense.operators.scoring import predict
 from roomsense.plans import streams
 from roomsense.sources.store import read_store
 from roomsense.sources.tables import Tables
+from roomsense.streaming import state
 from roomsense.streaming.ingest import start_ingest
 
 
@@ -70,3 +71,25 @@ def test_stream_occupancy_equals_batch_without_late_rows(spark, sf001):
     have = {(r.room_id, r.measurement_id): r.predicted_occupancy_general for r in got.collect()}
     assert set(have) == set(want)
     assert all(abs(have[k] - want[k]) < 1e-9 for k in have)
+
+
+def test_changes_of_several_batches_merge_to_the_batch_result(spark, sf0001):
+    run = tempfile.mkdtemp(prefix="roomsense-stream-")
+    measured = Tables(spark, sf0001).measurements
+    _chunked_copy(measured, os.path.join(run, "store"), 7, "measurement_id")
+    stream = state.measurement_stream(spark, os.path.join(run, "store"), max_files_per_trigger=1)
+    got = streams.kept_current(state.device_presence(stream), run, ["type", "device_id"], merge_every=3)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, state.device_presence(measured).collect()))
+    # Merged batches took the place of the three before each.
+    assert len([name for name in os.listdir(os.path.join(run, "out")) if name.startswith("batch=")]) == 4
+
+
+def test_people_are_counted_once_a_frame_across_a_restart(spark, sf001):
+    run = tempfile.mkdtemp(prefix="roomsense-stream-")
+    t = Tables(spark, sf001)
+    frames = os.path.join(run, "frames")
+    for part in (F.col("frame_id") % 2 == 0, F.col("frame_id") % 2 == 1):
+        t.frames.where(part).coalesce(1).write.mode("append").parquet(frames)
+        streams.start_people_count(spark, sf001, frames, run).awaitTermination()
+    got = spark.read.parquet(os.path.join(run, "log")).drop("batch")
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, ig.camera_publish(t.frames, t.detections, t.classes).collect()))
