@@ -69,12 +69,15 @@ def next_log_probabilities(w: dict[str, np.ndarray], bigram: np.ndarray, x: np.n
 def gradients(w: dict[str, np.ndarray], bigram: np.ndarray, x: np.ndarray, y: np.ndarray) -> dict[str, np.ndarray]:
     """Of the mean negative log probability of the next symbols ``y``."""
     e, q, k, v, a, h = attend(w, x)
-    logits = outputs(w, bigram, h, x)
-    d = np.exp(logits - logits.max(-1, keepdims=True))
-    d /= d.sum(-1, keepdims=True)
-    d[np.arange(d.shape[0]), y.ravel()] -= 1
-    d /= d.shape[0]
-    dh = (d @ w["out"].T).reshape(h.shape)
+    flat_h, after = h.reshape(-1, WIDTH), y.ravel()
+    odds = outputs(w, bigram, h, x)
+    np.exp(np.minimum(odds, 80, out=odds), out=odds)
+    # The small matrices are divided by the sums, not the large one.
+    share = (1 / (len(odds) * (odds @ np.ones(odds.shape[1], np.float32))))[:, None]
+    mean_out, mean_h = w["out"].T / np.float32(len(odds)), flat_h / np.float32(len(odds))
+    dh = ((odds @ w["out"].T) * share - mean_out.take(after, 0)).reshape(h.shape)
+    out = odds.T @ (flat_h * share)
+    np.subtract.at(out, after, mean_h)
     da = dh @ v.transpose(0, 2, 1)
     dv = a.transpose(0, 2, 1) @ dh
     ds = a * (da - (da * a).sum(-1, keepdims=True)) * np.float32(WIDTH ** -0.5)
@@ -86,7 +89,7 @@ def gradients(w: dict[str, np.ndarray], bigram: np.ndarray, x: np.ndarray, y: np
     place = np.zeros_like(w["place"])
     place[:x.shape[1]] = de.sum(0)
     return {"embed": embed, "place": place, "query": rows @ dq.reshape(-1, WIDTH), "key": rows @ dk.reshape(-1, WIDTH),
-            "value": rows @ dv.reshape(-1, WIDTH), "out": h.reshape(-1, WIDTH).T @ d}
+            "value": rows @ dv.reshape(-1, WIDTH), "out": out.T}
 
 
 class Trainer:

@@ -28,17 +28,15 @@ from pyspark.sql import functions as F
 from roomsense.llm import attention_model as net
 from roomsense.llm.common import join_texts, stored
 
-N_SYMBOLS = 128
+N_SYMBOLS = 512
 # So many of the most frequent words travel with the tasks: some 15 MB in memory.
 FREQUENT_WORDS = 100_000
-# One of so many consecutive windows of a training document is trained on, its first one always.
-TRAIN_EVERY = 8
 ROUNDS, BATCH, RATE = 3, 64, 0.01
 CACHED_WORDS = 200_000
 # Texts are handled together up to so many characters, which bounds a task's memory.
 CHUNK = 1 << 20
 # What the attention model counts for in the probability of a word.
-ATTENTION_SHARE = 0.2
+ATTENTION_SHARE = 0.5
 # A piece is a word with the blank before it; what exceeds 64 characters is cut.
 SPLIT_PATTERN = " ?[^ ]{1,64}"
 
@@ -158,7 +156,7 @@ def subword_counts(words: DataFrame, ranks) -> np.ndarray:
 
 def symbol_table(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Symbol and log share by subword id; one symbol is for the rare ids, the last for the end."""
-    symbol = np.full(len(counts), N_SYMBOLS - 2, np.uint8)
+    symbol = np.full(len(counts), N_SYMBOLS - 2, np.uint16)
     top = np.argsort(-counts, kind="stable")[:N_SYMBOLS - 2]
     symbol[top] = np.arange(len(top))
     rare = np.where(symbol == N_SYMBOLS - 2, counts + 0.1, 0)
@@ -175,11 +173,14 @@ def train(docs: DataFrame, ranks, table) -> tuple[dict[str, np.ndarray], np.ndar
     def prepare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         symbols, pairs = Symbols(ranks.value, *table.value), np.zeros(N_SYMBOLS ** 2, np.int64)
         for texts in (part for batch in batches for part in chunks(batch["text"])):
-            line, _, _, ends = symbols.line(texts)
-            line = np.concatenate(([N_SYMBOLS - 1], line)).astype(np.uint8)
-            pairs += np.bincount(line[:-1].astype(np.int64) * N_SYMBOLS + line[1:], minlength=N_SYMBOLS ** 2)
-            windows = [line[at:at + length].tobytes() for begin, end in zip([0, *(ends + 1)], ends + 1)
-                       for at in range(begin, end - length + 2, net.WINDOW * TRAIN_EVERY)]
+            line = symbols.line(texts)[0]
+            # All texts in one line, short ones and the ends of long ones included.
+            n_windows = -(-len(line) // net.WINDOW)
+            padded = np.full(n_windows * net.WINDOW + 1, N_SYMBOLS - 1, np.uint16)
+            padded[1:len(line) + 1] = line
+            pairs += np.bincount(padded[:len(line)].astype(np.int64) * N_SYMBOLS + padded[1:len(line) + 1],
+                                 minlength=N_SYMBOLS ** 2)
+            windows = [padded[at:at + length].tobytes() for at in range(0, len(line), net.WINDOW)]
             yield pd.DataFrame({"pair": [-1 - k % ROUNDS for k in range(len(windows))], "n": 0, "window": windows})
         at = np.flatnonzero(pairs)
         yield pd.DataFrame({"pair": at, "n": pairs[at], "window": None})
@@ -200,7 +201,7 @@ def train(docs: DataFrame, ranks, table) -> tuple[dict[str, np.ndarray], np.ndar
             first, pairs = start.value
             trainer = net.Trainer(net.shaped(first, N_SYMBOLS), pairs, rate)
             for batch in batches:
-                rows = np.frombuffer(b"".join(batch["window"]), np.uint8).reshape(-1, length).astype(np.int64)
+                rows = np.frombuffer(b"".join(batch["window"]), np.uint16).reshape(-1, length).astype(np.int64)
                 rows = rows[np.random.default_rng(len(rows)).permutation(len(rows))]
                 for at in range(0, len(rows), BATCH):
                     trainer.step(rows[at:at + BATCH])

@@ -252,3 +252,26 @@ def test_frequent_words_are_cut_off_between_counts(spark):
     counts = spark.createDataFrame([(w, n) for w, n in zip("abcdef", (9, 7, 7, 5, 5, 1))], "word string, n long")
     found = [sorted(r.word for r in language_model.frequent_counts(counts, most).collect()) for most in (0, 2, 3, 4, 6)]
     assert ["".join(f) for f in found] == ["", "a", "abc", "abc", "abcdef"]
+
+
+def test_attention_gradients_match_finite_differences():
+    rng = np.random.default_rng(3)
+    n = 12
+    weights = {k: w.astype(float) for k, w in attention_model.initial(n).items()}
+    bigram = np.log(rng.dirichlet(np.ones(n), n))
+    x, y = rng.integers(0, n, (2, 4, attention_model.WINDOW))
+
+    def loss():
+        logits = attention_model.outputs(weights, bigram, attention_model.attend(weights, x)[-1], x)
+        return (np.log(np.exp(logits).sum(axis=1)) - logits[np.arange(y.size), y.ravel()]).mean()
+
+    for name, gradient in attention_model.gradients(weights, bigram, x, y).items():
+        for _ in range(5):
+            at = tuple(rng.integers(0, size) for size in weights[name].shape)
+            before = weights[name][at]
+            sides = []
+            for step in (1e-5, -1e-5):
+                weights[name][at] = before + step
+                sides.append(loss())
+            weights[name][at] = before
+            assert abs((sides[0] - sides[1]) / 2e-5 - gradient[at]) < 1e-5, name
