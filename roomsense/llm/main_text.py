@@ -12,6 +12,7 @@ out before, unless they wrap the page's article or most of its text.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 
@@ -48,20 +49,21 @@ _HIDDEN = re.compile(r"""(?:^|\s)(?:hidden(?=[\s=/]|$)|aria-hidden\s*=\s*["']?tr
 
 
 class Element:
-    __slots__ = ("tag", "parent", "parts", "left_out")
+    __slots__ = ("tag", "parent", "parts", "left_out", "block", "in_article")
 
     def __init__(self, tag: str, parent: Element | None, left_out: bool = False):
         self.tag, self.parent, self.left_out = tag, parent, left_out
         self.parts: list[Element | str] = []
+        # The innermost block that the element lies in or is.
+        self.block: Element = self if tag in BLOCKS else parent.block
+        self.in_article: bool = tag in ARTICLES or parent is not None and parent.in_article
 
 
 def _is_left_out(tag: str, attributes: str, inside: Element) -> bool:
     if tag in LEFT_OUT:
         return True
     if tag == "header":  # an article's own header holds its title
-        while inside and inside.tag not in ARTICLES:
-            inside = inside.parent
-        return inside is None
+        return not inside.in_article
     if not attributes or tag in ("html", "body", "article", "main"):
         return False
     for name, *values in _NAMES.findall(attributes):
@@ -77,7 +79,16 @@ def _is_left_out(tag: str, attributes: str, inside: Element) -> bool:
 def parse(html: str) -> Element:
     """The page's element tree; unclosed and misplaced tags are mended as browsers do."""
     root = here = Element("body", None)
-    at = 0
+    at, n_open = 0, Counter()
+
+    def leave(element: Element) -> Element:
+        """Close ``element`` and all that is open in it."""
+        inner = here
+        while inner is not element.parent:
+            n_open[inner.tag] -= 1
+            inner = inner.parent
+        return inner
+
     while match := _MARKUP.search(html, at):
         if match.start() > at:
             here.parts.append(html[at:match.start()])
@@ -86,28 +97,28 @@ def parse(html: str) -> Element:
         if not tag or tag in ("html", "body"):
             continue
         if match[1] or match[4]:
+            if not n_open[tag]:
+                continue
             opened = here
             while opened is not root and opened.tag != tag and not (tag not in BLOCKS and opened.tag in BLOCKS):
                 opened = opened.parent
             if opened is not root and opened.tag == tag:
-                here = opened.parent
+                here = leave(opened)
             continue
         if tag in RAW:
             end = re.compile(rf"</{re.escape(tag)}(?=[\s/>])[^>]*>", re.IGNORECASE).search(html, at)
             at = end.end() if end else len(html)
             continue
-        closes = here
-        while closes is not root and not (closes.tag in CLOSED_BY and tag in CLOSED_BY[closes.tag]):
-            if closes.tag in BLOCKS and closes.tag not in ("p", "dd", "dt"):
-                closes = root
-                break
-            closes = closes.parent
+        closes = here.block
+        while closes is not root and tag not in CLOSED_BY.get(closes.tag, ()):
+            closes = closes.parent.block if closes.tag in ("p", "dd", "dt") else root
         if closes is not root:
-            here = closes.parent
+            here = leave(closes)
         element = Element(tag, here, _is_left_out(tag, match[3] or match[6] or "", here))
         here.parts.append(element)
         if tag not in VOID:
             here = element
+            n_open[tag] += 1
     here.parts.append(html[at:])
     return root
 
@@ -179,7 +190,12 @@ def _main_elements(root: Element) -> list[Element]:
         return found
 
     whole = {densest[x] for x in order if x.tag in BLOCKS and density[x] >= least and chars[x] > linked[x]}
-    holding = {x for element in whole for x in _with_parents(element)}
+    holding = set()
+    for element in whole:
+        # What holds one of them is looked at once, however deep the page is.
+        while element and element not in holding:
+            holding.add(element)
+            element = element.parent
     stack = [root]
     while stack:
         element = stack.pop()

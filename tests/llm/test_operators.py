@@ -1,6 +1,7 @@
 """The corpus operators on small made-up rows: nulls, repeats, empty tables and clashing columns."""
 
 import io
+import time
 import zipfile
 
 import numpy as np
@@ -275,3 +276,11 @@ def test_attention_gradients_match_finite_differences():
                 sides.append(loss())
             weights[name][at] = before
             assert abs((sides[0] - sides[1]) / 2e-5 - gradient[at]) < 1e-5, name
+
+
+@pytest.mark.parametrize("page", ["<div>a word " * 100_000, "<p>" + "<span>word " * 100_000, "<header>x " * 50_000,
+                                  "<div>x " * 50_000 + "</p>" * 50_000])
+def test_deeply_nested_pages_take_linear_time(page):
+    begin = time.process_time()
+    main_text.main_text(page)
+    assert time.process_time() - begin < 20  # minutes, if every element looked at all around it
