@@ -66,6 +66,25 @@ def test_gradient_matches_finite_differences():
         assert abs(num - g[i]) < 1e-5 * max(1.0, abs(num))
 
 
+def test_networks_side_by_side_train_like_single_ones():
+    sizes, rng = [11, 64, 32, 16, 1], np.random.default_rng(3)
+    counts = [100, 64, 33, 5, 0]
+    xs, ys = [rng.normal(size=(n, 11)) for n in counts], [rng.normal(size=n) for n in counts]
+    start = np.stack([mlp.glorot_init(sizes, k) for k in range(len(counts))])
+    w, m, v, t = start.copy(), np.zeros_like(start), np.zeros_like(start), np.zeros(len(counts), int)
+    losses = mlp.adam_epoch(w, m, v, t, sizes, xs, ys, [np.random.default_rng(k) for k in range(len(counts))], dropout=False)
+    for k, n in enumerate(counts):
+        own, first, second, total = start[k], 0.0, 0.0, 0.0
+        order = np.random.default_rng(k).permutation(n)
+        for step, at in enumerate(range(0, n, 32), 1):
+            rows = order[at:at + 32]
+            loss, g = mlp.loss_and_grad(own, sizes, xs[k][rows], ys[k][rows])
+            total += loss * len(rows)
+            first, second = 0.9 * first + 0.1 * g, 0.999 * second + 0.001 * g * g
+            own = own - 0.001 * (first / (1 - 0.9 ** step)) / (np.sqrt(second / (1 - 0.999 ** step)) + 1e-7 / np.sqrt(1 - 0.999 ** step))
+        assert t[k] == -(-n // 32) and abs(losses[k] - total) < 1e-9 and np.abs(w[k] - own).max() < 1e-12
+
+
 def test_forward_layout_kernel_then_bias():
     sizes = [2, 1]
     w = np.array([2.0, 3.0, 0.5])  # kernel rows by input, then the bias
