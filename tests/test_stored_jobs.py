@@ -167,6 +167,35 @@ def test_resampling_equals_the_weighted_mean(old, new):
     assert np.allclose(vision._resampled(line, new), wanted, atol=1e-5)
 
 
+def test_frames_of_one_file_become_tensors_in_many_tasks(spark):
+    data = bytes(range(18))
+    frames = spark.range(40).coalesce(1).select(F.col("id").alias("frame_id"), F.lit("c").alias("device_id"), F.lit(DAY).alias(
+        "captured_at"), F.lit(2).alias("height"), F.lit(3).alias("width"), F.lit(3).alias("channels"), F.lit(data).alias("data"))
+    tensors = vision.frame_preprocess(frames, size=4)
+    assert tensors.select(F.spark_partition_id()).distinct().count() > 1
+    assert {(r.frame_id, r.height, len(r.tensor)) for r in tensors.collect()} == {(n, 4, 3 * 4 * 4 * 4) for n in range(40)}
+
+
+def test_depth_maps_leave_the_task_as_they_are_made(spark):
+    taken = spark.sparkContext.accumulator(0)
+    frames = spark.range(30).coalesce(1).select(F.col("id").alias("frame_id"), F.lit("c").alias("device_id"), F.lit(DAY).alias(
+        "captured_at"), F.lit(1).alias("height"), F.lit(1).alias("width"), F.lit(3).alias("channels"), F.lit(b"abc").alias("data"))
+
+    def large_maps():
+        alive = []
+
+        def depth(img):
+            import weakref
+            made = np.full((1024, 1024), float(img[0, 0, 0]), np.float32)
+            alive.append(weakref.ref(made))
+            taken.add(sum(m() is not None for m in alive) > 8)
+            return made
+        return depth
+    sizes = vision.estimate_depth(frames, large_maps).select("frame_id", F.size("depth").alias("n"), F.get("depth", F.lit(5)).alias("v"))
+    assert sorted(map(tuple, sizes.collect())) == [(n, 1 << 20, 97.0) for n in range(30)]
+    assert taken.value == 0
+
+
 def test_broken_frames_are_set_apart(spark):
     frames = spark.createDataFrame([
         (1, 1, 2, 3, bytearray(6)), (2, 2147483647, 2147483647, 3, bytearray(6)), (3, 1, 2, 1, bytearray(2)),
