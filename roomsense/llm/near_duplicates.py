@@ -89,7 +89,8 @@ def links(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFram
                 .select(F.col("fp").alias(name), "kept", F.col("fp").bitwiseAND(F.col("kept")).alias("part"),
                         "left_out"))
 
-    left, right = index("u", False), index("v", True)
+    # Spark takes the variants for no larger than the fingerprints, and would send all of them through the driver.
+    left, right = index("u", False), index("v", True).hint("merge")
     return (left.join(right, (left.kept == right.kept) & (left.part == right.part)
                       & (F.bit_count(left.u.bitwiseXOR(right.v)) <= max_distance)
                       & ((left.left_out != 0) | (left.u < right.v)))

@@ -72,6 +72,13 @@ def test_links_equal_all_pairs(spark):
                                              if a != b and (a ^ b).bit_count() <= 4}
 
 
+def test_the_search_for_links_sends_no_variants_through_the_driver(spark, tmp_path):
+    spark.range(1000).select(F.xxhash64("id").alias("fp")).write.parquet(f"{tmp_path}/fingerprints")
+    found = near_duplicates.links(spark.read.parquet(f"{tmp_path}/fingerprints"))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_near_duplicates_keep_one_row_of_a_group(docs):
     kept = near_duplicates.keep_one_per_group(docs)
     ids = [r.doc_id for r in kept.collect()]
