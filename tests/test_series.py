@@ -83,3 +83,9 @@ def test_asof_ties_follow_backward_rule(spark):
     got = {r.id: r.m for r in nearest_asof(df, ["k"], F.col("r"), "t", "id", ["v"]).select(
         "id", F.col("_match.id").alias("m")).collect()}
     assert [got[10 + i] for i in range(5)] == [1, 2, 2, 3, 4]
+
+
+def test_nearest_asof_sums_up_buckets_without_sorting_its_input(spark):
+    rows = spark.range(100).selectExpr("id", "id % 3 = 0 as r", "timestamp_seconds(id) as t", "double(id) as v")
+    plan = nearest_asof(rows, [], F.col("r"), "t", "id", ["v"])._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" in plan and "SortAggregate" not in plan
