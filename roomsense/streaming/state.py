@@ -8,8 +8,7 @@ of each.
 
 from __future__ import annotations
 
-from bisect import bisect_right
-
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -114,10 +113,28 @@ def latest_room_reading(rows: DataFrame) -> DataFrame:
 OCC_INPUT = "room_id long, measurement_id long, datetime timestamp, co2_value double, is_end boolean"
 OCC_OUTPUT = ("kind string, room_id long, measurement_id long, datetime timestamp, co2_value double, "
               "n long, lag3 double, lag6 double, lag30 double, lag90 double, newest timestamp")
+OCC_COLUMNS = [column.split()[0] for column in OCC_OUTPUT.split(", ")]
 OCC_STATE = ("high long, n_final long, tail array<double>, "
              "buf_id array<long>, buf_t array<long>, buf_v array<double>")
 
 
+READING = (np.int64, np.int64, np.float64)  # a reading's id, time in microseconds and value
+PORTION = 10_000  # rows that leave the state function at a time
+
+
+def _occupancy_rows(kind: str, room: int, ids: np.ndarray, times: np.ndarray, values: np.ndarray, **others: np.ndarray):
+    """Result rows of one ``kind``, some at a time; columns that are not given are null."""
+    for at in range(0, len(ids), PORTION):
+        part = slice(at, at + PORTION)
+        given = {"measurement_id": ids[part], "datetime": times[part], "co2_value": values[part],
+                 **{name: column[part] for name, column in others.items()}}
+        rows = pd.DataFrame({"kind": kind, "room_id": room, **{c: given.get(c) for c in OCC_COLUMNS[2:]}},
+                            columns=OCC_COLUMNS)
+        for c in ("datetime", "newest"):
+            rows[c] = pd.to_datetime(rows[c], unit="us", utc=True)
+        yield rows
+
+
 def _occupancy_step(lateness_us: int):
     """State function: per room, order readings and release them once final.
 
@@ -128,45 +145,39 @@ def _occupancy_step(lateness_us: int):
     newest time, the count and last 90 values of released readings, and the
     pending ones.  An end-of-input row releases everything.
     """
-    cols = ["kind", "room_id", "measurement_id", "datetime", "co2_value", "n",
-            "lag3", "lag6", "lag30", "lag90", "newest"]
-
     def step(key, batches, state):
         room = int(key[0])
-        if state.exists:
-            high, n_final, tail, bid, bt, bv = state.get
-            tail, bid, bt, bv = list(tail), list(bid), list(bt), list(bv)
-        else:
-            high, n_final, tail, bid, bt, bv = None, 0, [], [], [], []
-        pdf = pd.concat(list(batches), ignore_index=True)
-        end = bool(pdf["is_end"].fillna(False).any())
-        data = pdf[~pdf["is_end"].fillna(False)].sort_values("measurement_id")
-        out = []
-        ts = data["datetime"].astype("datetime64[us]").astype("int64").to_numpy() if len(data) else []
-        for mid, t, v in zip(data["measurement_id"].to_numpy(), ts, data["co2_value"].to_numpy()):
-            if high is not None and t < high - lateness_us:
-                out.append(("late", room, int(mid), int(t), float(v), None, None, None, None, None, high))
-                continue
-            bid.append(int(mid)); bt.append(int(t)); bv.append(float(v))
-            high = int(t) if high is None else max(high, int(t))
-        order = sorted(range(len(bid)), key=lambda i: (bt[i], bid[i]))
+        high, n_final, tail, *waiting = state.get if state.exists else (None, 0, [], [], [], [])
+
+        # Readings are kept as plain numbers, as one call may bring a room's whole history.
+        end, parts = False, [tuple(np.zeros(0, kind) for kind in READING)]
+        for batch in batches:
+            is_end = batch["is_end"].fillna(False).to_numpy(bool)
+            end, data = end or bool(is_end.any()), batch[~is_end]
+            times = data["datetime"].astype("datetime64[us]").astype("int64")
+            parts.append(tuple(np.asarray(c, kind) for c, kind in zip((data["measurement_id"], times, data["co2_value"]), READING)))
+        ids, times, values = (np.concatenate(part) for part in zip(*parts))
+        arrived = np.argsort(ids, kind="stable")
+        ids, times, values = ids[arrived], times[arrived], values[arrived]
+
+        if len(ids):
+            # The newest time before each reading, and after the last; late readings never raise it.
+            newest = np.maximum.accumulate(np.append(times[0] if high is None else high, times))
+            late, high = times < newest[:-1] - lateness_us, int(newest[-1])
+            yield from _occupancy_rows("late", room, ids[late], times[late], values[late], newest=newest[:-1][late])
+            ids, times, values = ids[~late], times[~late], values[~late]
+        ids, times, values = (np.append(np.array(old, kind), new) for old, new, kind in zip(waiting, (ids, times, values), READING))
+        order = np.lexsort((ids, times))
+        ids, times, values = ids[order], times[order], values[order]
         # The final readings lead the ordered ones.
-        n_release = len(order) if end else bisect_right(order, (high or 0) - lateness_us, key=lambda i: bt[i])
-        release, keep = order[:n_release], order[n_release:]
-        for i in release:
-            lags = [tail[-k] if len(tail) >= k else None for k in (3, 6, 30, 90)]
-            out.append(("row", room, bid[i], bt[i], bv[i], n_final, *lags, None))
-            tail.append(bv[i]); tail = tail[-HISTORY_ROWS:]
-            n_final += 1
-        bid, bt, bv = [bid[i] for i in keep], [bt[i] for i in keep], [bv[i] for i in keep]
-        state.update((high, n_final, tail, bid, bt, bv))
-        if out:
-            res = pd.DataFrame.from_records(out, columns=cols)
-            for c in ("datetime", "newest"):
-                res[c] = pd.to_datetime(res[c], unit="us", utc=True)
-            yield res
-        else:
-            yield pd.DataFrame({c: pd.Series(dtype="object") for c in cols})
+        n = len(ids) if end else int(np.searchsorted(times, (high or 0) - lateness_us, side="right"))
+        # Before a room's first readings there is nothing to look back on.
+        series = np.concatenate([np.full(HISTORY_ROWS - len(tail), np.nan), tail, values[:n]])
+        lags = {f"lag{k}": series[HISTORY_ROWS - k:len(series) - k] for k, _ in LAGS}
+        yield from _occupancy_rows("row", room, ids[:n], times[:n], values[:n], n=n_final + np.arange(n), **lags)
+        n_final += n
+        tail = series[-min(HISTORY_ROWS, n_final):].tolist() if n_final else []
+        state.update((high, n_final, tail, ids[n:].tolist(), times[n:].tolist(), values[n:].tolist()))
     return step
 
 

@@ -2,7 +2,9 @@
 
 import os
 import tempfile
+from types import SimpleNamespace
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from roomsense.operators import ingest as ig
@@ -93,3 +95,13 @@ def test_people_are_counted_once_a_frame_across_a_restart(spark, sf001):
         streams.start_people_count(spark, sf001, frames, run).awaitTermination()
     got = spark.read.parquet(os.path.join(run, "log")).drop("batch")
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, ig.camera_publish(t.frames, t.detections, t.classes).collect()))
+
+
+def test_a_long_history_leaves_the_occupancy_state_in_portions():
+    n = 2 * state.PORTION + 5
+    held = SimpleNamespace(exists=False, update=lambda kept: None)
+    readings = pd.DataFrame({"room_id": 1, "measurement_id": range(n), "datetime": pd.to_datetime(range(n), unit="s"),
+                             "co2_value": 400.0, "is_end": False})
+    parts = list(state._occupancy_step(0)((1,), iter([readings[:100], readings[100:]]), held))
+    assert [len(part) for part in parts] == [state.PORTION, state.PORTION, 5]
+    assert pd.concat(parts)["n"].tolist() == list(range(n))
