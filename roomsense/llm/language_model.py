@@ -63,8 +63,13 @@ class Subwords:
         """The ids of all ``words``, one after the other, and the place of each word's first."""
         if not words:
             return np.zeros(0, np.int64), np.zeros(0, np.int64)
-        ids = self.encoding.encode_to_numpy((b" " + b" ".join(words)).decode("utf-8", "replace"))
-        return ids, np.flatnonzero(self.begins[ids])
+        # Each different word is cut once.
+        which, kinds = pd.factorize(np.array(words, object))
+        ids = self.encoding.encode_to_numpy((b" " + b" ".join(kinds)).decode("utf-8", "replace"))
+        begins = np.flatnonzero(self.begins[ids])
+        sizes = np.diff(begins, append=len(ids))[which]
+        places = np.cumsum(sizes) - sizes
+        return ids[np.repeat(begins[which] - places, sizes) + np.arange(sizes.sum())], places
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -165,8 +170,8 @@ def symbol_table(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return symbol, spread
 
 
-def train(docs: DataFrame, ranks, table) -> tuple[dict[str, np.ndarray], np.ndarray]:
-    """The attention layer's weights and the log bigram table, learned from ``docs``."""
+def train(docs: DataFrame, ranks, table) -> tuple[dict[str, np.ndarray], np.ndarray, tuple]:
+    """The attention layer's weights, the log bigram table and its two levels, learned from ``docs``."""
     spark = docs.sparkSession
     length = net.WINDOW + 1
 
@@ -193,13 +198,13 @@ def train(docs: DataFrame, ranks, table) -> tuple[dict[str, np.ndarray], np.ndar
     single = (pairs.sum(0) + 0.5) / (pairs.sum() + 0.5 * N_SYMBOLS)
     bigram = np.log((pairs + 5 * single) / (pairs.sum(1, keepdims=True) + 5)).astype(np.float32)
 
-    weights = net.initial(N_SYMBOLS)
+    weights, levels = net.initial(N_SYMBOLS), net.two_levels(bigram)
     for turn in range(ROUNDS):
-        start = spark.sparkContext.broadcast((net.flat(weights), bigram))
+        start = spark.sparkContext.broadcast((net.flat(weights), bigram, levels))
 
         def fit(batches: Iterator[pd.DataFrame], start=start, rate=RATE / (1 + turn)) -> Iterator[pd.DataFrame]:
-            first, pairs = start.value
-            trainer = net.Trainer(net.shaped(first, N_SYMBOLS), pairs, rate)
+            first, pairs, parts = start.value
+            trainer = net.Trainer(net.shaped(first, N_SYMBOLS), pairs, rate, parts)
             for batch in batches:
                 rows = np.frombuffer(b"".join(batch["window"]), np.uint16).reshape(-1, length).astype(np.int64)
                 rows = rows[np.random.default_rng(len(rows)).permutation(len(rows))]
@@ -214,7 +219,7 @@ def train(docs: DataFrame, ranks, table) -> tuple[dict[str, np.ndarray], np.ndar
                 .agg((F.sum(F.col("w") * F.col("steps")) / F.sum("steps")).alias("w")).collect())
         if mean:
             weights = net.shaped(np.array([w for _, w in sorted(mean)], np.float32), N_SYMBOLS)
-    return weights, bigram
+    return weights, bigram, levels
 
 
 def frequent_counts(counts: DataFrame, most: int) -> DataFrame:
@@ -254,14 +259,14 @@ def score_documents(docs: DataFrame, is_training: Column, tokenizer: str | None
 
     @F.pandas_udf("n_tokens long, n_known long, base double, score double, rare array<binary>, attention array<double>")
     def scored(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        symbols = Symbols(ranks.value, *table.value)
+        symbols, (weights, bigram, levels) = Symbols(ranks.value, *table.value), model.value
         logs = {w: math.log10((n + 0.1) / divisor) for w, n in frequent.value.items()}
         end = math.log10((n_ends + 0.1) / divisor)
         for batch in batches:
             parts = []
             for texts in chunks(batch):
                 line, spread, tokens, ends = symbols.line(texts)
-                found = net.log_probabilities(*model.value, np.split(line, ends[:-1] + 1)) + spread
+                found = net.log_probabilities(weights, bigram, np.split(line, ends[:-1] + 1), levels=levels) + spread
                 attention = np.add.reduceat(found, tokens) / math.log(10)
                 plain = np.array([x for words in texts for x in (*[logs.get(w, math.nan) for w in words], end)])
                 # Rare words are left to the join, which knows their counts.

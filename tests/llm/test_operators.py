@@ -236,6 +236,18 @@ def test_every_symbol_is_scored_once():
                                               for t in texts]), atol=1e-5)
 
 
+def test_a_symbol_is_chosen_on_two_short_levels():
+    rng = np.random.default_rng(3)
+    weights, bigram = attention_model.initial(500), np.log(rng.dirichlet(np.ones(500), 500)).astype(np.float32)
+    slots, by_group, within = attention_model.two_levels(bigram)
+    assert sorted(slots) == list(range(500)) and by_group.shape[1] + within.shape[1] <= 46
+    x, y = rng.integers(0, 500, (2, 3, attention_model.WINDOW))
+    whole = attention_model.outputs(weights, bigram, attention_model.attend(weights, x)[-1], x)
+    assert np.allclose(np.exp(whole).sum(axis=1), 1, atol=1e-4)
+    found = attention_model.next_log_probabilities(weights, (slots, by_group, within), x, y, np.ones(x.shape, bool))
+    assert np.allclose(found, whole[np.arange(y.size), y.ravel()], atol=1e-4)
+
+
 def test_scores_of_odd_documents(docs):
     rows = by_id(language_model.score_documents(docs, F.col("doc_id") != 3))
     assert len(rows) == 11 and rows[5].n_tokens == 1 and all(r.score < 0 and r.base_score < 0 for r in rows.values())
