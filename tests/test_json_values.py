@@ -59,6 +59,13 @@ def test_numeric_value_matches_plain_rules(spark):
         assert r.c == want_c, r
 
 
+def test_payloads_are_parsed_once(spark):
+    # Each repeated parser makes the generated method longer, until the JVM no longer compiles it.
+    df = spark.createDataFrame([("3",)], "t string").select(numeric_value("t", member=True).alias("v"))
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    assert df.first().v == 3 and plan.count("parse_json") <= 4
+
+
 def test_single_json_value(spark):
     df = spark.createDataFrame([(p,) for p in PAYLOADS], "t string")
     for r in df.select("t", is_single_json_value("t").alias("ok")).collect():
