@@ -101,6 +101,20 @@ def test_shards_of_one_model_are_spread_over_partitions(spark, feature_rows):
     spark.sql(f"DROP TABLE {name}")
 
 
+def test_buckets_hold_equally_many_rows_in_shards_of_like_size(spark):
+    counts = spark.createDataFrame([(-1, 400_000, 8), *[(k, 1000 + k, 4) for k in range(100)]],
+                                   "model_key long, n long, n_shards long")
+    places, n = training._shard_buckets(counts, 50_000)
+    sizes, buckets = {r.model_key: r.n / r.n_shards for r in counts.collect()}, {}
+    for r in places.select("*", F.pmod(F.hash("bucket"), F.lit(n)).alias("at")).collect():
+        buckets.setdefault(r.at, []).append(sizes[r.model_key])
+    assert sum(map(len, buckets.values())) == 8 + 4 * 100
+    # No bucket exceeds its share by more than one shard, and the many small shards lie together.
+    share = sum(r.n for r in counts.collect()) / n
+    assert all(sum(held) - max(held) <= share for held in buckets.values())
+    assert max(map(len, buckets.values())) >= 50
+
+
 def test_saved_error_is_that_of_the_saved_model(spark, feature_rows):
     path = run_folder(spark, "models")
     trained, losses = training.train_models(feature_rows, epochs=4, local_epochs=2, history=True)
