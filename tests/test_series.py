@@ -65,6 +65,20 @@ def test_nearest_asof_matches_brute_force(spark):
         assert {r.id: r.m for r in got} == want
 
 
+def test_numbering_left_rows_needs_no_further_sort(spark):
+    rows = _series(5, n=300)
+    df = spark.createDataFrame(rows, "k long, id long, t timestamp, v double, r boolean")
+
+    def windows(matched):
+        return matched._jdf.queryExecution().optimizedPlan().toString().count("Window [")
+
+    plain, numbered = (nearest_asof(df, ["k"], F.col("r"), "t", "id", ["v"], bucket_seconds=600, index_col=name)
+                       for name in (None, "_n"))
+    assert windows(numbered) == windows(plain)
+    left = pd.DataFrame(rows, columns=["k", "id", "t", "v", "r"]).query("not r").sort_values(["k", "t", "id"])
+    assert {r.id: r._n for r in numbered.collect()} == dict(zip(left.id, left.groupby("k").cumcount()))
+
+
 def test_unkeyed_asof(spark):
     rows = _series(4, n=200)
     df = spark.createDataFrame(rows, "k long, id long, t timestamp, v double, r boolean").withColumn("k", F.lit(0))
